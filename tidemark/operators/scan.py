@@ -104,7 +104,7 @@ def _local_expr(a: Agg, w: Window, is_first_in_bucket: Column) -> Column:
     raise ValueError(f"unknown running aggregate kind {a.kind!r}")
 
 
-def _bucket_expr(a: Agg, order: str) -> Column:
+def _bucket_expr(a: Agg, order: Column) -> Column:
     if a.kind == "max":
         return F.max(a.expr)
     if a.kind == "min":
@@ -114,9 +114,9 @@ def _bucket_expr(a: Agg, order: str) -> Column:
     if a.kind == "count":
         return F.count(a.expr)
     if a.kind == "first":
-        return F.min_by(a.expr, F.col(order))
+        return F.min_by(a.expr, order)
     if a.kind == "prev":
-        return F.max_by(a.expr, F.col(order))
+        return F.max_by(a.expr, order)
     raise ValueError(a.kind)
 
 
@@ -151,30 +151,35 @@ def _combine(a: Agg, carry: Column, local: Column, has_prior: Column, first_in_b
     raise ValueError(a.kind)
 
 
-def running(df: DataFrame, keys: list[str], order: str, aggs: list[Agg],
+def running(df: DataFrame, keys: list[str], order: str | list[str], aggs: list[Agg],
             rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows in ``order``.
 
-    ``order`` must be unique within a key.  With no keys the scan is global.
+    ``order`` (one column, or several compared left to right) must be unique
+    within a key.  Buckets are ranges of its first, integral column.  With no
+    keys the scan is global.
     """
-    lo, width, buckets = bucket_width(df, order, rows_per_bucket)
+    order_cols = [order] if isinstance(order, str) else list(order)
+    lead = order_cols[0]
+    order_key = F.col(lead) if len(order_cols) == 1 else F.struct(*order_cols)
+    lo, width, buckets = bucket_width(df, lead, rows_per_bucket)
     nk_df, nkeys = null_safe_keys(df, keys)
     if buckets <= 1:
-        w = Window.partitionBy(*nkeys).orderBy(order) if nkeys else Window.orderBy(order)
+        w = Window.partitionBy(*nkeys).orderBy(*order_cols) if nkeys else Window.orderBy(*order_cols)
         first = F.row_number().over(w) == 1
         out = nk_df
         for a in aggs:
             out = out.withColumn(a.name, _local_expr(a, w, first))
         return out.drop(*nkeys)
 
-    b = nk_df.withColumn(_BKT, floor_div(F.col(order) - F.lit(lo), width))
-    w = Window.partitionBy(*nkeys, _BKT).orderBy(order)
+    b = nk_df.withColumn(_BKT, floor_div(F.col(lead) - F.lit(lo), width))
+    w = Window.partitionBy(*nkeys, _BKT).orderBy(*order_cols)
     first_col = "_scan_first"
     local = b.withColumn(first_col, F.row_number().over(w) == 1)
     for i, a in enumerate(aggs):
         local = local.withColumn(f"_scan_l{i}", _local_expr(a, w, F.col(first_col)))
 
-    per_bucket = b.groupBy(*nkeys, _BKT).agg(*[_bucket_expr(a, order).alias(f"_scan_b{i}")
+    per_bucket = b.groupBy(*nkeys, _BKT).agg(*[_bucket_expr(a, order_key).alias(f"_scan_b{i}")
                                                for i, a in enumerate(aggs)])
     wb = Window.partitionBy(*nkeys).orderBy(_BKT) if nkeys else Window.orderBy(_BKT)
     carry = per_bucket.select(

@@ -177,3 +177,98 @@ def segment_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     agg = per_user.groupBy("segment", windows.WSTART).agg(
         F.sum("_n").alias("clicks"), F.count("user_name").alias("users"))
     return agg.select("segment", windows.window_bounds(HOUR)[0], "clicks", "users")
+
+
+def _windowed_sql(cols: str, size: int, slide: int, offset: int = 0) -> str:
+    """DuckDB text assigning each timed click to its windows as ``ws`` (epoch ms)."""
+    n = -(-size // slide)
+    s0 = f"(event_ms - ((((event_ms - {offset}) % {slide}) + {slide}) % {slide}))"
+    return (f"SELECT {cols}, ws FROM (SELECT {cols}, event_ms, {s0} - k * {slide} AS ws "
+            f"FROM hits, range({n}) AS t(k) WHERE event_ms IS NOT NULL) WHERE ws > event_ms - {size}")
+
+
+def _bounds_sql(size: int) -> str:
+    return f"make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + {size}) * 1000) AS window_end"
+
+
+def _user_window_sql(size: int, slide: int, offset: int = 0, name: str = "events") -> str:
+    return (f"SELECT user_name, {_bounds_sql(size)}, count(*) AS {name} "
+            f"FROM ({_windowed_sql('user_name', size, slide, offset)}) GROUP BY user_name, ws")
+
+
+# Reference results: events per user in tumbling, shifted and sliding windows.
+EVENTS_PER_USER_10H_SQL = _user_window_sql(10 * HOUR, 10 * HOUR)
+EVENTS_PER_USER_10H_SHIFTED_SQL = _user_window_sql(10 * HOUR, 10 * HOUR, 5 * MINUTE)
+EVENTS_PER_USER_SLIDING_HOUR_SQL = _user_window_sql(HOUR, 10 * MINUTE)
+EVENTS_PER_USER_SLIDING_HOUR_SHIFTED_SQL = _user_window_sql(HOUR, 10 * MINUTE, 4 * SECOND)
+CLICKS_PER_USER_10S_SQL = _user_window_sql(10 * SECOND, 10 * SECOND, name="clicks")
+
+# Reference result: views per URL and tumbling 10 s window.
+VIEWS_PER_URL_10S_SQL = (f"SELECT url, {_bounds_sql(10 * SECOND)}, count(*) AS views "
+                         f"FROM ({_windowed_sql('url', 10 * SECOND, 10 * SECOND)}) GROUP BY url, ws")
+
+# Reference result: all clicks per tumbling hour.
+EVENTS_PER_HOUR_SQL = (f"SELECT {_bounds_sql(HOUR)}, count(*) AS events "
+                       f"FROM ({_windowed_sql('seq', HOUR, HOUR)}) GROUP BY ws")
+
+# Reference result: integer mean event time per user and tumbling 10 s window.
+MEAN_EVENT_TIME_PER_USER_10S_SQL = f"""
+WITH w AS (SELECT user_name, event_ms, event_ms - (event_ms % 10000) AS ws FROM hits WHERE event_ms IS NOT NULL),
+     a AS (SELECT user_name, ws, CAST(sum(CAST(event_ms AS HUGEINT)) // count(*) AS BIGINT) AS avg_ms
+           FROM w GROUP BY user_name, ws)
+SELECT user_name, {_bounds_sql(10 * SECOND)}, avg_ms, make_timestamp(avg_ms * 1000) AS avg_ts FROM a
+"""
+
+# Reference result: page views, distinct users (null is one user) and their ratio per sliding window.
+PV_UV_PER_SLIDING_WINDOW_SQL = f"""
+WITH w AS ({_windowed_sql('user_name', 10 * SECOND, 2 * SECOND)}),
+     a AS (SELECT ws, count(*) AS pv,
+                  count(DISTINCT user_name) + max(CASE WHEN user_name IS NULL THEN 1 ELSE 0 END) AS uv
+           FROM w GROUP BY ws)
+SELECT {_bounds_sql(10 * SECOND)}, pv, uv, CAST(pv AS DOUBLE) / uv AS pv_per_uv FROM a
+"""
+
+# Reference result: distinct users (null is one user) per sliding window.
+UV_PER_SLIDING_WINDOW_SQL = f"""
+WITH w AS ({_windowed_sql('user_name', 10 * SECOND, 2 * SECOND)})
+SELECT {_bounds_sql(10 * SECOND)},
+       count(DISTINCT user_name) + max(CASE WHEN user_name IS NULL THEN 1 ELSE 0 END) AS uv
+FROM w GROUP BY ws
+"""
+
+# Reference result: distinct visitors per URL and sliding window, with the window's last instant.
+VISITORS_PER_URL_SLIDING_WINDOW_SQL = f"""
+WITH w AS ({_windowed_sql('url, user_name', 10 * SECOND, 2 * SECOND)})
+SELECT url, {_bounds_sql(10 * SECOND)}, make_timestamp((ws + 10000 - 1) * 1000) AS max_ts,
+       count(DISTINCT user_name) + max(CASE WHEN user_name IS NULL THEN 1 ELSE 0 END) AS users
+FROM w GROUP BY url, ws
+"""
+
+# Reference result: per-user sessions with a 2 s gap.
+SESSIONS_PER_USER_SQL = """
+WITH t AS (SELECT user_name, event_ms, seq,
+                  lag(event_ms) OVER (PARTITION BY user_name ORDER BY event_ms, seq) AS prev
+           FROM hits WHERE event_ms IS NOT NULL),
+     s AS (SELECT user_name, event_ms,
+                  sum(CASE WHEN prev IS NULL OR event_ms - prev > 2000 THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY user_name ORDER BY event_ms, seq ROWS UNBOUNDED PRECEDING) AS sid
+           FROM t)
+SELECT user_name, make_timestamp(min(event_ms) * 1000) AS window_start,
+       make_timestamp((max(event_ms) + 2000) * 1000) AS window_end, count(*) AS events
+FROM s GROUP BY user_name, sid
+"""
+
+# Reference result: full groups of ten clicks per user in arrival order.
+FULL_TEN_CLICK_GROUPS_SQL = """
+WITH n AS (SELECT user_name, seq, row_number() OVER (PARTITION BY user_name ORDER BY seq) AS k FROM hits)
+SELECT user_name, (k - 1) // 10 AS window_no, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS events
+FROM n GROUP BY user_name, (k - 1) // 10 HAVING count(*) = 10
+"""
+
+# Reference result: clicks and distinct users per segment and hour.
+CLICKS_PER_SEGMENT_HOUR_SQL = """
+SELECT u.segment, make_timestamp((h.event_ms - h.event_ms % 3600000) * 1000) AS window_start,
+       count(*) AS clicks, count(DISTINCT h.user_name) AS users
+FROM hits h LEFT JOIN user_dim u ON h.user_name = u.user_name
+WHERE h.event_ms IS NOT NULL GROUP BY 1, 2
+"""
