@@ -38,7 +38,9 @@ _BKT = "_scan_bkt"
 class Agg:
     """One running aggregate: output name, kind, value expression, frame.
 
-    ``kind`` is one of max, min, sum, count, first, prev.  ``inclusive`` means the
+    ``kind`` is one of max, min, sum, count, first, prev, collect (the list of
+    values so far, in order; its output grows with the square of a key's rows).
+    ``inclusive`` means the
     frame ends at the current row; otherwise it ends just before it.  ``prev``
     is always exclusive: the value of the previous row of the key.
     """
@@ -101,6 +103,8 @@ def _local_expr(a: Agg, w: Window, is_first_in_bucket: Column) -> Column:
         return F.first(a.expr).over(frame)
     if a.kind == "prev":
         return F.lag(a.expr, 1).over(w)
+    if a.kind == "collect":
+        return F.collect_list(a.expr).over(frame)
     raise ValueError(f"unknown running aggregate kind {a.kind!r}")
 
 
@@ -117,6 +121,9 @@ def _bucket_expr(a: Agg, order: Column) -> Column:
         return F.min_by(a.expr, order)
     if a.kind == "prev":
         return F.max_by(a.expr, order)
+    if a.kind == "collect":
+        ordered = F.array_sort(F.collect_list(F.struct(order.alias("o"), a.expr.alias("v"))))
+        return F.transform(ordered, lambda e: e["v"])
     raise ValueError(a.kind)
 
 
@@ -132,6 +139,8 @@ def _carry_expr(a: Agg, col: str, wb: Window) -> Column:
         return F.first(col).over(earlier)
     if a.kind == "prev":
         return F.lag(col, 1).over(wb)
+    if a.kind == "collect":
+        return F.flatten(F.collect_list(col).over(earlier))
     raise ValueError(a.kind)
 
 
@@ -148,6 +157,8 @@ def _combine(a: Agg, carry: Column, local: Column, has_prior: Column, first_in_b
         return F.when(has_prior, carry).otherwise(local)
     if a.kind == "prev":
         return F.when(first_in_bucket, carry).otherwise(local)
+    if a.kind == "collect":
+        return F.when(has_prior, F.concat(carry, local)).otherwise(local)
     raise ValueError(a.kind)
 
 
