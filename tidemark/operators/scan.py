@@ -58,6 +58,8 @@ def _default_for(dtype: T.DataType) -> Column:
         return F.lit(0).cast(dtype)
     if isinstance(dtype, T.BooleanType):
         return F.lit(False)
+    if isinstance(dtype, (T.StructType, T.ArrayType, T.MapType)):
+        return F.lit(None).cast(dtype)
     return F.lit(0).cast(dtype)
 
 
