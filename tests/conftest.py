@@ -25,6 +25,7 @@ def sf_dir(sf: str = "0.01") -> str:
 def spark():
     session = build_session("local[8]", "tidemark-tests", {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tidemark-test-ckpt-"),
     })
     session.sparkContext.setLogLevel("ERROR")
@@ -32,17 +33,21 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(folder: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir()}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over(sf_dir())
+
+
 def _norm(v):
     if v is None:
         return (0, "")
