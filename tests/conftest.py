@@ -26,6 +26,7 @@ def spark():
     session = build_session("local[8]", "tidemark-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tidemark-test-ckpt-"),
     })
     session.sparkContext.setLogLevel("ERROR")
@@ -75,3 +76,15 @@ def assert_same(df, con, sql: str):
     got, want = rows_of(df), duck_rows(con, sql)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+def assert_matches_sql(df, con, sql: str):
+    """Diff a DataFrame with a DuckDB query as multisets, through a Parquet copy of the result."""
+    out = tempfile.mkdtemp(prefix="tidemark-test-out-") + "/result"
+    df.write.parquet(out)
+    cols = ", ".join(f'"{c}"' for c in df.columns)
+    got = f"SELECT {cols} FROM read_parquet('{out}/*.parquet')"
+    want = f"SELECT {cols} FROM ({sql})"
+    extra = con.execute(f"SELECT * FROM ({got} EXCEPT ALL {want}) LIMIT 5").fetchall()
+    missing = con.execute(f"SELECT * FROM ({want} EXCEPT ALL {got}) LIMIT 5").fetchall()
+    assert (extra, missing) == ([], [])

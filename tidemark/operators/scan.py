@@ -124,7 +124,8 @@ def _bucket_expr(a: Agg, order: Column) -> Column:
     if a.kind == "prev":
         return F.max_by(a.expr, order)
     if a.kind == "collect":
-        ordered = F.array_sort(F.collect_list(F.struct(order.alias("o"), a.expr.alias("v"))))
+        kept = F.when(a.expr.isNotNull(), F.struct(order.alias("o"), a.expr.alias("v")))
+        ordered = F.array_sort(F.collect_list(kept))
         return F.transform(ordered, lambda e: e["v"])
     raise ValueError(a.kind)
 
