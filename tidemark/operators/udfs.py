@@ -21,14 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import ship_package
+
 
 def map_rows(fn: Callable[..., pd.Series], return_type: str | T.DataType, *cols: str | Column) -> Column:
     """A column computed by ``fn`` over whole pandas batches of the input columns."""
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     return F.pandas_udf(fn, return_type)(*cols)
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
     """Apply ``fn`` to each Arrow batch; it may return any number of rows per input row."""
+    ship_package(df.sparkSession)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield fn(pdf)
@@ -49,6 +57,7 @@ class TaskFunction:
 
 
 def rich_map(df: DataFrame, factory: Callable[[], TaskFunction], schema: str | T.StructType) -> DataFrame:
+    ship_package(df.sparkSession)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
@@ -97,6 +106,7 @@ def aggregate_groups(df: DataFrame, keys: Sequence[str], agg: Accumulator, schem
     Only those accumulators are shuffled by key; phase two merges them per
     partition.  ``schema`` lists the keys then the fields ``result`` returns.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     key_fields = [f for f in df.schema.fields if f.name in keys]
     partial_schema = T.StructType(key_fields + [T.StructField("_acc", T.BinaryType())])
@@ -132,6 +142,7 @@ def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame]
     The explicit hash repartition keeps the Python work spread over
     ``partitions`` tasks (AQE would otherwise coalesce small inputs into one).
     """
+    ship_package(df.sparkSession)
     n = partitions or _parallelism(df)
     return df.repartition(n, *keys).groupBy(*keys).applyInPandas(fn, schema)
 
@@ -139,4 +150,5 @@ def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame]
 def apply_cogroups(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Run ``fn`` over the two sides of each co-group (either side may be empty)."""
+    ship_package(left.sparkSession)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)

@@ -49,3 +49,34 @@ def checkpoint_root(spark: SparkSession, allow_local: bool = False) -> str:
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Pandas UDFs, Python data sources and grouped-map functions defined here are
+    pickled by reference, so executors must be able to import ``tidemark``.
+    Where it is installed on the cluster's Python path this is a no-op in
+    effect; otherwise the package is zipped once and added with ``addPyFile``.
+    """
+    import os
+    import shutil
+
+    import tidemark
+    from pyspark import cloudpickle
+
+    # Functions and classes of this package travel by value, so Python processes
+    # that plan data sources or run tasks need not import it.
+    cloudpickle.register_pickle_by_value(tidemark)
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tidemark-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tidemark"), "zip", os.path.dirname(pkg), "tidemark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -59,6 +59,9 @@ class ClickTaskSource(DataSource):
 
 def read_by_task(spark: SparkSession, path: str, tasks: int = 5, columns: str = "seq long") -> DataFrame:
     """Rows of ``path`` read through ``tasks`` partitions, one per source task, with ``partition``."""
+    from tidemark.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(ClickTaskSource)
     return (spark.read.format(FORMAT).option("path", path).option("tasks", str(tasks))
             .option("schema", f"{columns}, partition int").load())
