@@ -201,3 +201,10 @@ SELECT user_name, url FROM (SELECT user_name, url, row_number() OVER (PARTITION
 USER_URL_DOCUMENTS_SQL = """
 SELECT seq AS doc_id, CAST(json_object(user_name, url) AS VARCHAR) AS doc FROM hits WHERE user_name IS NOT NULL
 """
+
+
+def buffered_chunks(spark: SparkSession, base: str, shards: int = 4, size: int = 10) -> DataFrame:
+    """Each click's writer shard and chunk when delivered in buffered chunks of ten per shard."""
+    from tidemark.sinks.writers import chunk_plan
+
+    return chunk_plan(_hits(spark, base, "seq"), shards, size).select("seq", "shard", "chunk")
