@@ -77,3 +77,12 @@ def _accepted_lines_sql() -> str:
 
 
 ACCEPTED_CLICK_EVENTS_SQL = _accepted_lines_sql()
+
+
+def keyed_process(spark: SparkSession, base: str) -> DataFrame:
+    """Per user, a summary each time the user goes quiet for 10 s of event time, from keyed state and timers."""
+    from tidemark.streaming.keyed import connected_activity
+
+    out, ck = jobs.scratch_dirs(spark, "keyed")
+    jobs.run_to_table(connected_activity(_clicks(spark, base), jobs.checkout_stream(spark, base)), out, ck)
+    return spark.read.parquet(out)
