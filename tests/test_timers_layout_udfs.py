@@ -143,3 +143,53 @@ def test_cogroup_sizes_match_window_join(spark, small):
     g = pj.window_cogroup(spark, small).filter("user_name IS NOT NULL")
     pairs = g.select(F.sum(F.col("n_left") * F.col("n_right"))).first()[0]
     assert pairs == pj.window_join(spark, small).count()
+
+
+def replay_clock_timers(rows, delay):
+    """Row-by-row processing-time timers: a timer fires at the first later row whose clock reaches it."""
+    pending, out = {}, []
+    for seq, user, clock in rows:
+        for k in [k for k, t in pending.items() if t <= clock]:
+            out.append((k[0], k[1], seq))
+            del pending[k]
+        key = (user, clock + delay)
+        if key not in pending:
+            pending[key] = clock + delay
+    out.extend((u, t, None) for (u, t) in pending)
+    return sorted(out, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2] is not None, r[2] or 0))
+
+
+def _clock_rows():
+    import random
+    rnd = random.Random(11)
+    rows, clock = [], 0
+    for seq in range(1, 400):
+        clock += rnd.choice([0, 1, 3, 7, 40])
+        c = clock - rnd.choice([0, 0, 0, 25, 60]) if seq % 9 == 0 else clock  # the clock jumps back now and then
+        rows.append((seq * 10, rnd.choice(["a", "b", "c", None]), c))
+    return rows
+
+
+@pytest.mark.parametrize("bucket", [None, 13])
+def test_clock_timers_match_replay(spark, bucket):
+    from tidemark.operators.timers import clock_timers
+    rows = _clock_rows()
+    df = spark.createDataFrame(rows, "seq long, user_name string, at long")
+    got = [tuple(r) for r in clock_timers(df, "user_name", 20, "at", rows_per_bucket=bucket).collect()]
+    got = sorted(got, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2] is not None, r[2] or 0))
+    assert got == replay_clock_timers(rows, 20)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_processing_time_timer_job(spark, folder):
+    base = os.path.join(data_root(), folder)
+    table = pq.read_table(f"{base}/hits.parquet", columns=["seq", "user_name", "arrived_at"]).to_pylist()
+    def micros(t):
+        import datetime as dt
+        return int((t - dt.datetime(1970, 1, 1, tzinfo=t.tzinfo)).total_seconds() * 1_000_000) if t.tzinfo else \
+            int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    rows = sorted((r["seq"], r["user_name"], micros(r["arrived_at"])) for r in table)
+    want = replay_clock_timers(rows, 10_000_000)
+    got = [(r.user_name, micros(r.timer_at), r.fired_after_seq) for r in pt.processing_time_timer(spark, base).collect()]
+    got = sorted(got, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2] is not None, r[2] or 0))
+    assert got == want
