@@ -75,18 +75,27 @@ def null_safe_keys(df: DataFrame, keys: list[str], prefix: str = "_nk") -> tuple
     return df, out
 
 
-def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> tuple[int, int, int]:
+def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
+                 min_buckets: int = 1, bounds: tuple[int, int, int] | None = None) -> tuple[int, int, int]:
     """(low, width, buckets) for cutting ``order`` into ranges of about ``rows_per_bucket`` rows.
 
     Runs one small aggregate (min, max, count of one column).  Because the order
-    column is unique per key, a bucket never holds more than ``width`` rows of a key.
+    column is unique per key, a bucket never holds more than ``width`` rows of a
+    key.  ``min_buckets`` keeps a global scan spread over the cores even when the
+    input is small.  ``bounds`` (low, high, an upper bound on the row count), when
+    the caller already knows them, saves the aggregate.
     """
-    row = df.agg(F.min(order), F.max(order), F.count(order)).first()
-    lo, hi, n = (row[0], row[1], row[2]) if row is not None else (None, None, 0)
+    if bounds is None:
+        row = df.agg(F.min(order), F.max(order), F.count(order)).first()
+        lo, hi, n = (row[0], row[1], row[2]) if row is not None else (None, None, 0)
+    else:
+        lo, hi, n = bounds
     if not n:
         return 0, 1, 1
     span = int(hi) - int(lo) + 1
     buckets = max(1, -(-int(n) // max(1, rows_per_bucket)))
+    if int(n) >= 4 * min_buckets:
+        buckets = max(buckets, min_buckets)
     width = max(1, -(-span // buckets))
     return int(lo), width, -(-span // width)
 
@@ -166,17 +175,20 @@ def _combine(a: Agg, carry: Column, local: Column, has_prior: Column, first_in_b
 
 
 def running(df: DataFrame, keys: list[str], order: str | list[str], aggs: list[Agg],
-            rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+            rows_per_bucket: int = DEFAULT_BUCKET_ROWS, bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows in ``order``.
 
     ``order`` (one column, or several compared left to right) must be unique
     within a key.  Buckets are ranges of its first, integral column.  With no
-    keys the scan is global.
+    keys the scan is global.  ``bounds`` may give (low, high, row-count bound) of
+    the first order column to skip the sizing aggregate.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
     lead = order_cols[0]
     order_key = F.col(lead) if len(order_cols) == 1 else F.struct(*order_cols)
-    lo, width, buckets = bucket_width(df, lead, rows_per_bucket)
+    # A global scan has no key to spread it: use at least two ranges per core.
+    min_buckets = 1 if keys else 2 * df.sparkSession.sparkContext.defaultParallelism
+    lo, width, buckets = bucket_width(df, lead, rows_per_bucket, min_buckets, bounds)
     nk_df, nkeys = null_safe_keys(df, keys)
     if buckets <= 1:
         w = Window.partitionBy(*nkeys).orderBy(*order_cols) if nkeys else Window.orderBy(*order_cols)
