@@ -84,14 +84,16 @@ def window_distinct(df: DataFrame, keys: Sequence[str], counted: str, size: int,
 
 
 def window_distinct_approx(df: DataFrame, keys: Sequence[str], counted: str, size: int,
-                           ms: str = "event_ms", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ``counted`` per key and tumbling window.
+                           ms: str = "event_ms", lg_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct non-null ``counted`` per key and tumbling window.
 
-    The sketch is mergeable, so each task builds partial sketches and only
-    fixed-size registers cross the shuffle, whatever the cardinality.
+    The sketch (2^lg_k registers, about 0.8% relative error at lg_k = 14) is
+    mergeable: each task builds partial sketches and only fixed-size sketches
+    cross the shuffle, whatever the cardinality.  Small sets are kept exactly
+    (list and set modes) until they outgrow them.
     """
     w = assign_windows(df.select(*keys, counted, ms), ms, size)
-    agg = w.groupBy(*keys, WSTART).agg(F.approx_count_distinct(counted, rsd).alias("_e"))
+    agg = w.groupBy(*keys, WSTART).agg(F.hll_sketch_estimate(F.hll_sketch_agg(counted, lg_k)).alias("_e"))
     return agg.select(*keys, *window_bounds(size), F.col("_e").cast("double").alias("uv_estimate"))
 
 

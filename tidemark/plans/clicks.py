@@ -144,7 +144,7 @@ SELECT line_id, value, coalesce(value IS NOT NULL AND nf >= 3 AND ms IS NOT NULL
        u AS user_name, l AS url, ms AS event_ms FROM p
 """
 
-# Reference results for the row-level jobs.
+# Expected results (DuckDB) for the row-level jobs.
 PROBE_USER_CLICKS_SQL = ("SELECT seq, user_name, url, event_ms, src_task, arrived_at FROM hits "
                          "WHERE user_name = 'svc_probe'")
 PREFIXED_USER_CLICKS_SQL = ("SELECT seq, user_name, url, event_ms, src_task, arrived_at FROM hits "

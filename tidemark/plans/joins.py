@@ -31,7 +31,7 @@ def window_join(spark: SparkSession, base: str) -> DataFrame:
                     "checkout_ms", "event_ms")
 
 
-# Reference result: checkout/click pairs per user and tumbling 5 s window.
+# Expected result (DuckDB): checkout/click pairs per user and tumbling 5 s window.
 CHECKOUT_CLICK_PAIRS_PER_WINDOW_SQL = """
 SELECT c.checkout_id, h.seq, c.user_name, make_timestamp((c.checkout_ms - c.checkout_ms % 5000) * 1000) AS window_start,
        c.checkout_ms, h.event_ms
@@ -48,7 +48,7 @@ def window_outer_join(spark: SparkSession, base: str) -> DataFrame:
     return j.select("checkout_id", "seq", "user_name", ms_to_ts(F.col("_w")).alias("window_start"))
 
 
-# Reference result: right outer window join, clicks kept when they have no checkout.
+# Expected result (DuckDB): right outer window join, clicks kept when they have no checkout.
 CLICKS_WITH_OPTIONAL_CHECKOUT_PER_WINDOW_SQL = """
 SELECT c.checkout_id, h.seq, h.user_name, make_timestamp((h.event_ms - h.event_ms % 5000) * 1000) AS window_start
 FROM checkouts c RIGHT JOIN (SELECT * FROM hits WHERE event_ms IS NOT NULL) h
@@ -63,7 +63,7 @@ def interval_join(spark: SparkSession, base: str) -> DataFrame:
     return j.select("checkout_id", "seq", "user_name", "checkout_ms", "event_ms")
 
 
-# Reference result: checkout/click pairs within [-5 s, +10 s].
+# Expected result (DuckDB): checkout/click pairs within [-5 s, +10 s].
 CHECKOUT_CLICK_PAIRS_IN_INTERVAL_SQL = """
 SELECT c.checkout_id, h.seq, c.user_name, c.checkout_ms, h.event_ms
 FROM checkouts c JOIN hits h
@@ -81,7 +81,7 @@ def checkout_click_counts(spark: SparkSession, base: str) -> DataFrame:
         "checkout_id", "user_name", "checkout_ms", F.coalesce("clicks", F.lit(0)).alias("clicks"))
 
 
-# Reference result: clicks near each distinct checkout, zero when none.
+# Expected result (DuckDB): clicks near each distinct checkout, zero when none.
 CLICKS_NEAR_EACH_CHECKOUT_SQL = """
 WITH c AS (SELECT DISTINCT checkout_id, user_name, checkout_ms FROM checkouts)
 SELECT c.checkout_id, c.user_name, c.checkout_ms, count(h.seq) AS clicks
@@ -104,7 +104,7 @@ def history_join(spark: SparkSession, base: str) -> DataFrame:
     return left.join(right, on="user_name", how="inner").select("checkout_id", "seq", "user_name")
 
 
-# Reference result: all checkout/click pairs of a user.
+# Expected result (DuckDB): all checkout/click pairs of a user.
 CHECKOUT_CLICK_PAIRS_PER_USER_SQL = """
 SELECT c.checkout_id, h.seq, c.user_name FROM checkouts c JOIN hits h ON c.user_name = h.user_name
 """
@@ -118,7 +118,7 @@ def broadcast_enrich(spark: SparkSession, base: str) -> DataFrame:
         "seq", "user_name", "url", "event_ms", "segment", "country")
 
 
-# Reference result: clicks left-joined to the user table.
+# Expected result (DuckDB): clicks left-joined to the user table.
 CLICKS_WITH_USER_SEGMENT_SQL = """
 SELECT h.seq, h.user_name, h.url, h.event_ms, u.segment, u.country
 FROM hits h LEFT JOIN user_dim u ON h.user_name = u.user_name
@@ -136,7 +136,7 @@ def payment_reconcile(spark: SparkSession, base: str) -> DataFrame:
     return joins.reconcile(app, provider)
 
 
-# Reference result: reconciliation outcomes per order id.
+# Expected result (DuckDB): reconciliation outcomes per order id.
 PAYMENT_OUTCOMES_SQL = """
 WITH a AS (SELECT order_id, max(pay_ms) AS a FROM app_payments WHERE order_id IS NOT NULL GROUP BY 1),
      p AS (SELECT order_id, max(pay_ms) AS p FROM provider_payments WHERE order_id IS NOT NULL GROUP BY 1),
@@ -158,7 +158,7 @@ def reconcile_hourly_summary(spark: SparkSession, base: str) -> DataFrame:
     return g.select(window_bounds(hour)[0], "outcome", "orders")
 
 
-# Reference result: hourly reconciliation outcome counts.
+# Expected result (DuckDB): hourly reconciliation outcome counts.
 HOURLY_PAYMENT_OUTCOMES_SQL = f"""
 WITH o AS ({PAYMENT_OUTCOMES_SQL})
 SELECT make_timestamp((coalesce(app_ms, provider_ms) - coalesce(app_ms, provider_ms) % 3600000) * 1000)

@@ -104,7 +104,7 @@ def stream_window_pv_uv(spark: SparkSession, base: str) -> DataFrame:
 
 _MB = "max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-# Reference results (DuckDB) for the watermark audits.
+# Expected results (DuckDB) for the watermark audits.
 WATERMARK_ONE_SECOND_SQL = f"""
 SELECT seq, event_ms, wm, coalesce(event_ms <= wm, false) AS is_late
 FROM (SELECT seq, event_ms, {_MB} - 1001 AS wm FROM hits WHERE event_ms IS NOT NULL)
@@ -166,7 +166,7 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) *
   FROM ({_closed_window_counts_sql(2000)}) GROUP BY ws)
 """
 
-# Reference result: per-URL firings from the raw lines (on-time count, then one update per late row).
+# Expected result (DuckDB): per-URL firings from the raw lines (on-time count, then one update per late row).
 def _late_url_firings_sql() -> str:
     from tidemark.plans.clicks import _PARSED_LINES_SQL
 

@@ -68,7 +68,7 @@ def click_etl_streamed(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("line_id long, value string").json(out).select("line_id", F.col("value"))
 
 
-# Reference result (DuckDB): the events table holds exactly the accepted lines.
+# Expected result (DuckDB): the events table holds exactly the accepted lines.
 def _accepted_lines_sql() -> str:
     from tidemark.plans.clicks import _PARSED_LINES_SQL
 

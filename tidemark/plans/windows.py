@@ -24,7 +24,7 @@ def url_view_count(spark: SparkSession, base: str) -> DataFrame:
                                 5 * SECOND, name="views")
 
 
-# Reference result in DuckDB SQL over the table views: views per URL and sliding window.
+# Expected result (DuckDB SQL over the table views): views per URL and sliding window.
 URL_VIEWS_PER_SLIDING_WINDOW_SQL = """
 WITH ev AS (SELECT url, event_ms - (((event_ms % 5000) + 5000) % 5000) AS s0
             FROM hits WHERE event_ms IS NOT NULL),
@@ -60,7 +60,7 @@ def url_top_n_hourly(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     return _top_urls(spark, base, HOUR, HOUR, n, keyed=True)
 
 
-# Reference result: top two URLs per sliding 10 s / 5 s window, ties by URL, null last.
+# Expected result (DuckDB): top two URLs per sliding 10 s / 5 s window, ties by URL, null last.
 TOP_TWO_URLS_PER_SLIDING_WINDOW_SQL = """
 WITH ev AS (SELECT url, event_ms - (((event_ms % 5000) + 5000) % 5000) AS s0
             FROM hits WHERE event_ms IS NOT NULL),
@@ -73,7 +73,7 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) *
 FROM r WHERE rk <= 2
 """
 
-# Reference result: top ten URLs per tumbling hour.
+# Expected result (DuckDB): top ten URLs per tumbling hour.
 TOP_TEN_URLS_PER_HOUR_SQL = """
 WITH c AS (SELECT event_ms - (event_ms % 3600000) AS ws, url, count(*) AS views
            FROM hits WHERE event_ms IS NOT NULL GROUP BY 1, 2),
@@ -143,7 +143,7 @@ def window_uv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_uv_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct users per hour from mergeable HyperLogLog++ sketches."""
+    """Estimated distinct users per hour from mergeable HyperLogLog sketches."""
     return windows.window_distinct_approx(clicks(spark, base, "user_name", "event_ms"), [], "user_name",
                                           HOUR)
 
@@ -196,22 +196,22 @@ def _user_window_sql(size: int, slide: int, offset: int = 0, name: str = "events
             f"FROM ({_windowed_sql('user_name', size, slide, offset)}) GROUP BY user_name, ws")
 
 
-# Reference results: events per user in tumbling, shifted and sliding windows.
+# Expected results (DuckDB): events per user in tumbling, shifted and sliding windows.
 EVENTS_PER_USER_10H_SQL = _user_window_sql(10 * HOUR, 10 * HOUR)
 EVENTS_PER_USER_10H_SHIFTED_SQL = _user_window_sql(10 * HOUR, 10 * HOUR, 5 * MINUTE)
 EVENTS_PER_USER_SLIDING_HOUR_SQL = _user_window_sql(HOUR, 10 * MINUTE)
 EVENTS_PER_USER_SLIDING_HOUR_SHIFTED_SQL = _user_window_sql(HOUR, 10 * MINUTE, 4 * SECOND)
 CLICKS_PER_USER_10S_SQL = _user_window_sql(10 * SECOND, 10 * SECOND, name="clicks")
 
-# Reference result: views per URL and tumbling 10 s window.
+# Expected result (DuckDB): views per URL and tumbling 10 s window.
 VIEWS_PER_URL_10S_SQL = (f"SELECT url, {_bounds_sql(10 * SECOND)}, count(*) AS views "
                          f"FROM ({_windowed_sql('url', 10 * SECOND, 10 * SECOND)}) GROUP BY url, ws")
 
-# Reference result: all clicks per tumbling hour.
+# Expected result (DuckDB): all clicks per tumbling hour.
 EVENTS_PER_HOUR_SQL = (f"SELECT {_bounds_sql(HOUR)}, count(*) AS events "
                        f"FROM ({_windowed_sql('seq', HOUR, HOUR)}) GROUP BY ws")
 
-# Reference result: integer mean event time per user and tumbling 10 s window.
+# Expected result (DuckDB): integer mean event time per user and tumbling 10 s window.
 MEAN_EVENT_TIME_PER_USER_10S_SQL = f"""
 WITH w AS (SELECT user_name, event_ms, event_ms - (event_ms % 10000) AS ws FROM hits WHERE event_ms IS NOT NULL),
      a AS (SELECT user_name, ws, CAST(sum(CAST(event_ms AS HUGEINT)) // count(*) AS BIGINT) AS avg_ms
@@ -219,7 +219,7 @@ WITH w AS (SELECT user_name, event_ms, event_ms - (event_ms % 10000) AS ws FROM
 SELECT user_name, {_bounds_sql(10 * SECOND)}, avg_ms, make_timestamp(avg_ms * 1000) AS avg_ts FROM a
 """
 
-# Reference result: page views, distinct users (null is one user) and their ratio per sliding window.
+# Expected result (DuckDB): page views, distinct users (null is one user) and their ratio per sliding window.
 PV_UV_PER_SLIDING_WINDOW_SQL = f"""
 WITH w AS ({_windowed_sql('user_name', 10 * SECOND, 2 * SECOND)}),
      a AS (SELECT ws, count(*) AS pv,
@@ -228,7 +228,7 @@ WITH w AS ({_windowed_sql('user_name', 10 * SECOND, 2 * SECOND)}),
 SELECT {_bounds_sql(10 * SECOND)}, pv, uv, CAST(pv AS DOUBLE) / uv AS pv_per_uv FROM a
 """
 
-# Reference result: distinct users (null is one user) per sliding window.
+# Expected result (DuckDB): distinct users (null is one user) per sliding window.
 UV_PER_SLIDING_WINDOW_SQL = f"""
 WITH w AS ({_windowed_sql('user_name', 10 * SECOND, 2 * SECOND)})
 SELECT {_bounds_sql(10 * SECOND)},
@@ -236,7 +236,7 @@ SELECT {_bounds_sql(10 * SECOND)},
 FROM w GROUP BY ws
 """
 
-# Reference result: distinct visitors per URL and sliding window, with the window's last instant.
+# Expected result (DuckDB): distinct visitors per URL and sliding window, with the window's last instant.
 VISITORS_PER_URL_SLIDING_WINDOW_SQL = f"""
 WITH w AS ({_windowed_sql('url, user_name', 10 * SECOND, 2 * SECOND)})
 SELECT url, {_bounds_sql(10 * SECOND)}, make_timestamp((ws + 10000 - 1) * 1000) AS max_ts,
@@ -244,7 +244,7 @@ SELECT url, {_bounds_sql(10 * SECOND)}, make_timestamp((ws + 10000 - 1) * 1000)
 FROM w GROUP BY url, ws
 """
 
-# Reference result: per-user sessions with a 2 s gap.
+# Expected result (DuckDB): per-user sessions with a 2 s gap.
 SESSIONS_PER_USER_SQL = """
 WITH t AS (SELECT user_name, event_ms, seq,
                   lag(event_ms) OVER (PARTITION BY user_name ORDER BY event_ms, seq) AS prev
@@ -258,14 +258,14 @@ SELECT user_name, make_timestamp(min(event_ms) * 1000) AS window_start,
 FROM s GROUP BY user_name, sid
 """
 
-# Reference result: full groups of ten clicks per user in arrival order.
+# Expected result (DuckDB): full groups of ten clicks per user in arrival order.
 FULL_TEN_CLICK_GROUPS_SQL = """
 WITH n AS (SELECT user_name, seq, row_number() OVER (PARTITION BY user_name ORDER BY seq) AS k FROM hits)
 SELECT user_name, (k - 1) // 10 AS window_no, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS events
 FROM n GROUP BY user_name, (k - 1) // 10 HAVING count(*) = 10
 """
 
-# Reference result: clicks and distinct users per segment and hour.
+# Expected result (DuckDB): clicks and distinct users per segment and hour.
 CLICKS_PER_SEGMENT_HOUR_SQL = """
 SELECT u.segment, make_timestamp((h.event_ms - h.event_ms % 3600000) * 1000) AS window_start,
        count(*) AS clicks, count(DISTINCT h.user_name) AS users
