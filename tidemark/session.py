@@ -30,19 +30,22 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession, allow_local: bool = False) -> str:
+def checkpoint_root(spark: SparkSession, allow_local: bool | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep streaming state there.  On a cluster the setting
-    must point at shared storage.  Only when ``allow_local`` is true (tests,
-    single-machine runs) and the setting is unset does this create a fresh local
-    folder and record it in the session.
+    must point at shared storage.  Only when the setting is unset and a local
+    folder is safe (``allow_local``; by default, when the master is ``local``,
+    where driver and executors share one machine) does this create a fresh
+    local folder and record it in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root
+    if allow_local is None:
+        allow_local = spark.sparkContext.master.startswith("local")
     if not allow_local:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     root = tempfile.mkdtemp(prefix="tidemark-ckpt-")

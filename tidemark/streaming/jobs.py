@@ -33,19 +33,19 @@ LINES_SCHEMA = "line_id long, topic_part int, value string, read_at timestamp"
 
 # ---------------------------------------------------------------- inputs
 
-def click_stream(spark: SparkSession, base: str, batches: int = 8) -> DataFrame:
+def click_stream(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
     """Timed clicks replayed in seq order, with ``ts`` (event time as a timestamp)."""
     s = replay(spark, table_path(base, HITS), HITS_SCHEMA, "seq", batches=batches)
     return s.filter(F.col("event_ms").isNotNull()).withColumn("ts", ms_to_ts(F.col("event_ms")))
 
 
-def checkout_stream(spark: SparkSession, base: str, batches: int = 8) -> DataFrame:
+def checkout_stream(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
     """Checkouts replayed in checkout_id order (ids rise with time), with ``ts``."""
     s = replay(spark, table_path(base, CHECKOUTS), CHECKOUTS_SCHEMA, "checkout_id", batches=batches)
     return s.withColumn("ts", ms_to_ts(F.col("checkout_ms")))
 
 
-def line_stream(spark: SparkSession, base: str, batches: int = 8) -> DataFrame:
+def line_stream(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
     """Raw click lines replayed in line_id order, as a message topic would deliver them."""
     return replay(spark, table_path(base, HIT_LINES), LINES_SCHEMA, "line_id", batches=batches)
 
@@ -53,19 +53,28 @@ def line_stream(spark: SparkSession, base: str, batches: int = 8) -> DataFrame:
 # ---------------------------------------------------------------- running a query
 
 def run_to_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
-                 batch_fn=None, fmt: str = "parquet") -> None:
+                 batch_fn=None, fmt: str = "parquet", state_partitions: int | None = None) -> None:
     """Run a streaming query until its input is drained, then stop it.
 
     Without ``batch_fn`` the rows go to a file sink (exactly-once through its
     commit log).  With it, ``batch_fn(batch_df, batch_id)`` writes each
-    micro-batch and must be idempotent in ``batch_id``.
+    micro-batch and must be idempotent in ``batch_id``.  A new query's state is
+    split into ``state_partitions`` parts (default: two per core); the number is
+    kept in the checkpoint, so a restarted query keeps its own.
     """
+    spark = df.sparkSession
+    parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if batch_fn is None:
         w = w.format(fmt).option("path", path)
     else:
         w = w.foreachBatch(batch_fn)
-    q = w.trigger(processingTime="0 seconds").start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        q = w.trigger(processingTime="0 seconds").start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     try:
         q.processAllAvailable()
     finally:
