@@ -108,7 +108,7 @@ def test_group_apply_equals_grouped_distinct(spark, small):
     mine = sorted((u is None, u or "", s, e, n) for u, s, e, n in pu.group_apply(spark, small).collect())
     df = clicks(spark, small, "url", "user_name", "event_ms")
     built = sorted((u is None, u or "", s, e, n)
-                   for u, s, e, n in window_distinct(df, ["url"], "user_name", 10_000, 10_000).collect())
+                   for u, s, e, n in window_distinct(df, ["url"], "user_name", 3_600_000, 3_600_000).collect())
     assert mine == built
 
 

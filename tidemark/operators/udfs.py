@@ -137,14 +137,35 @@ def aggregate_groups(df: DataFrame, keys: Sequence[str], agg: Accumulator, schem
 
 def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
                  schema: str, partitions: int | None = None) -> DataFrame:
-    """Run ``fn`` over all rows of each group.
+    """Run ``fn`` once over all rows of each group (like ``applyInPandas``).
 
-    The explicit hash repartition keeps the Python work spread over
-    ``partitions`` tasks (AQE would otherwise coalesce small inputs into one).
+    Rows are hash-partitioned by the keys into ``partitions`` tasks and sorted
+    by them, then each task walks its Arrow batches once, splitting them into
+    groups with pandas; a group that continues into the next batch is held
+    back until it is complete.  This avoids one Arrow round trip per group,
+    which dominates when groups are many and small.
     """
     ship_package(df.sparkSession)
+    keys = list(keys)
     n = partitions or _parallelism(df)
-    return df.repartition(n, *keys).groupBy(*keys).applyInPandas(fn, schema)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf.iloc[-1][keys]
+            tail = pdf[keys].isna().eq(last.isna()).all(axis=1) & (pdf[keys].eq(last) | pdf[keys].isna()).all(axis=1)
+            done, carry = pdf[~tail], pdf[tail]
+            outs = [fn(g) for _, g in done.groupby(keys, dropna=False, sort=False)]
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+        if carry is not None and not carry.empty:
+            yield fn(carry)
+
+    return df.repartition(n, *keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
 def apply_cogroups(left: DataFrame, right: DataFrame, keys: Sequence[str],

@@ -120,8 +120,8 @@ def distinct_visitors(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"url": [pdf["url"].iloc[0]], WSTART: [pdf[WSTART].iloc[0]], "users": [n]})
 
 
-def group_apply(spark: SparkSession, base: str, size: int = 10_000) -> DataFrame:
-    """Distinct visitors per url and tumbling 10 s window, computed by a user's function over each group."""
+def group_apply(spark: SparkSession, base: str, size: int = 3_600_000) -> DataFrame:
+    """Distinct visitors per url and tumbling hour, computed by a user's function over each group."""
     w = assign_windows(clicks(spark, base, "url", "user_name", "event_ms"), "event_ms", size)
     out = udfs.apply_groups(w.select("url", "user_name", WSTART), ["url", WSTART], distinct_visitors,
                             f"url string, {WSTART} long, users long")
