@@ -30,6 +30,9 @@ from tidemark.functions.columns import floor_div
 
 # Target rows per bucket when the width is derived from the data.
 DEFAULT_BUCKET_ROWS = 1 << 20
+# Below this many rows one task scans everything quickly; above it a global scan
+# is cut into at least ``min_buckets`` ranges so it uses every core.
+SPLIT_FROM_ROWS = 1 << 20
 
 _BKT = "_scan_bkt"
 
@@ -94,7 +97,7 @@ def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKE
         return 0, 1, 1
     span = int(hi) - int(lo) + 1
     buckets = max(1, -(-int(n) // max(1, rows_per_bucket)))
-    if int(n) >= 4 * min_buckets:
+    if int(n) >= SPLIT_FROM_ROWS:
         buckets = max(buckets, min_buckets)
     width = max(1, -(-span // buckets))
     return int(lo), width, -(-span // width)
