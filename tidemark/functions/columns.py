@@ -23,14 +23,15 @@ def split_words(line: Column | str) -> Column:
     doubled spaces give empty tokens, like Java's ``String.split(" ")``.
     """
     s = _c(line)
-    stripped = F.regexp_replace(s, " +$", "")
+    # \z is the absolute end; Java's $ would also match before a final line terminator.
+    stripped = F.regexp_replace(s, " +\\z", "")
     return (F.when((F.length(s) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
 
 
 def trim_field(s: Column | str) -> Column:
     """Strip all characters up to U+0020 at both ends (Spark's trim keeps tabs)."""
-    return F.regexp_replace(_c(s), f"^{_TRIM_CLASS}+|{_TRIM_CLASS}+$", "")
+    return F.regexp_replace(_c(s), f"^{_TRIM_CLASS}+|{_TRIM_CLASS}+\\z", "")
 
 
 def parse_long_strict(s: Column | str) -> Column:
@@ -61,7 +62,7 @@ def format_millis(ms: Column | str) -> Column:
     """
     ms = _c(ms)
     base = F.date_format(_ntz_from_ms(ms), "yyyy-MM-dd HH:mm:ss")
-    frac = F.regexp_replace(F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0"), "0{1,2}$", "")
+    frac = F.regexp_replace(F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0"), "0{1,2}\\z", "")
     return F.concat(base, F.lit("."), frac)
 
 

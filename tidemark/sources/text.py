@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, folder: str, rows_per_bucket: int | None = N
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_pos"),
-        F.regexp_replace(F.col("value"), "\r$", "").alias("line"))
+        F.regexp_replace(F.col("value"), "\r\\z", "").alias("line"))
     kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     numbered = running(df, ["file"], ["_start", "_pos"], [Agg("_n", "count", F.lit(1))], **kw)
     return numbered.select(*parts, "file", F.col("_n").cast("int").alias("line_no"), "line")
