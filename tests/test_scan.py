@@ -6,6 +6,7 @@ in the order column, null values and repeated values.
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -87,3 +88,46 @@ def test_composite_order_and_struct_values(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "seq long, k string, v long")
     assert running(df, ["k"], "seq", [Agg("r", "max", F.col("v"))]).count() == 0
+
+
+def _sorted(df):
+    return sorted((tuple((v is None, v) for v in r) for r in df.collect()))
+
+
+def test_operators_same_with_tiny_ranges(spark):
+    from conftest import data_root
+    from tidemark.operators.windows import count_windows, session_windows
+    from tidemark.sources.tables import clicks
+
+    base = os.path.join(data_root(), "odd")
+    timed = clicks(spark, base, "seq", "user_name", "event_ms")
+    assert _sorted(session_windows(timed, ["user_name"], 2000, rows_per_bucket=5)) == _sorted(
+        session_windows(timed, ["user_name"], 2000))
+    hits = spark.read.parquet(f"{base}/hits.parquet").select("seq", "user_name")
+    assert _sorted(count_windows(hits, ["user_name"], 10, rows_per_bucket=7)) == _sorted(
+        count_windows(hits, ["user_name"], 10))
+
+
+def test_text_lines_numbered_across_splits(spark, tmp_path):
+    from tidemark.sources.text import read_lines
+
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    # Made-up file contents: many short lines, a trailing carriage return, an inner one.
+    for k in range(3):
+        lines = [f"line {i} of file {k}" + ("\r" if i % 7 == 0 else "") + ("x\ry" if i % 11 == 0 else "")
+                 for i in range(500)]
+        (folder / f"f{k}.txt").write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = read_lines(spark, str(folder), rows_per_bucket=50).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file: dict = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.file), {})[r.line_no] = r.line
+    for k in range(3):
+        want = {i + 1: (f"line {i} of file {k}" + ("\r" if i % 7 == 0 else "") + ("x\ry" if i % 11 == 0 else ""))
+                for i in range(500)}
+        want = {n: (t[:-1] if t.endswith("\r") else t) for n, t in want.items()}
+        assert by_file[f"f{k}.txt"] == want
