@@ -165,3 +165,43 @@ SELECT make_timestamp((coalesce(app_ms, provider_ms) - coalesce(app_ms, provider
        AS window_start, outcome, count(*) AS orders
 FROM o GROUP BY 1, 2
 """
+
+
+def hourly_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour: clicks, distinct users, distinct checkouts and matched payments, as one funnel row.
+
+    Each measure is a partial-aggregated hourly count over its own table; the
+    three small hourly tables are then joined on the hour (full outer, so an
+    hour with only one kind of activity still appears, with zeros elsewhere).
+    """
+    hour = 3600000
+
+    def start(c: str):
+        return F.col(c) - F.pmod(F.col(c), F.lit(hour))
+
+    per_user = (clicks(spark, base, "user_name", "event_ms").withColumn("_h", start("event_ms"))
+                .groupBy("_h", "user_name").agg(F.count(F.lit(1)).alias("_n")))
+    views = per_user.groupBy("_h").agg(F.sum("_n").alias("clicks"), F.count("user_name").alias("users"))
+    orders = (_checkouts(spark, base).distinct().withColumn("_h", start("checkout_ms"))
+              .groupBy("_h").agg(F.count(F.lit(1)).alias("checkouts")))
+    paid = (payment_reconcile(spark, base).filter(F.col("outcome") == "matched").withColumn("_h", start("app_ms"))
+            .groupBy("_h").agg(F.count(F.lit(1)).alias("paid")))
+    j = views.join(orders, "_h", "full").join(paid, "_h", "full")
+    return j.select(F.timestamp_millis(F.col("_h")).alias("window_start"),
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("clicks", "users", "checkouts", "paid")])
+
+
+# Expected result (DuckDB): the hourly funnel.
+HOURLY_FUNNEL_SQL = f"""
+WITH v AS (SELECT event_ms - event_ms % 3600000 AS h, count(*) AS clicks, count(DISTINCT user_name) AS users
+           FROM hits WHERE event_ms IS NOT NULL GROUP BY 1),
+     o AS (SELECT checkout_ms - checkout_ms % 3600000 AS h, count(*) AS checkouts
+           FROM (SELECT DISTINCT checkout_id, user_name, checkout_ms FROM checkouts) GROUP BY 1),
+     p AS (SELECT app_ms - app_ms % 3600000 AS h, count(*) AS paid FROM ({PAYMENT_OUTCOMES_SQL})
+           WHERE outcome = 'matched' GROUP BY 1),
+     hs AS (SELECT h FROM v UNION SELECT h FROM o UNION SELECT h FROM p)
+SELECT make_timestamp(hs.h * 1000) AS window_start, coalesce(v.clicks, 0) AS clicks, coalesce(v.users, 0) AS users,
+       coalesce(o.checkouts, 0) AS checkouts, coalesce(p.paid, 0) AS paid
+FROM hs LEFT JOIN v ON hs.h = v.h LEFT JOIN o ON hs.h = o.h LEFT JOIN p ON hs.h = p.h
+"""
