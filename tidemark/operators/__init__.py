@@ -1,0 +1 @@
+"""DataFrame operators: scans, windows, rankings, joins, lateness, timers, placement, user functions."""

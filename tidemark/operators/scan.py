@@ -93,6 +93,8 @@ def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKE
         lo, hi, n = (row[0], row[1], row[2]) if row is not None else (None, None, 0)
     else:
         lo, hi, n = bounds
+    if lo is None:
+        return 0, 1, 1
     if not n:
         return 0, 1, 1
     span = int(hi) - int(lo) + 1
@@ -103,6 +105,12 @@ def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKE
     return int(lo), width, -(-span // width)
 
 
+def scan_bounds(df: DataFrame, order: str) -> tuple[int, int, int] | None:
+    """(low, high, rows) of an order column, to share between scans over the same column."""
+    row = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    return None if row is None or not row[2] else (int(row[0]), int(row[1]), int(row[2]))
+
+
 def _local_expr(a: Agg, w: Window, is_first_in_bucket: Column) -> Column:
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if a.inclusive else -1)
     if a.kind == "max":

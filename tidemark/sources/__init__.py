@@ -1,0 +1 @@
+"""Inputs: stored tables, raw click lines, text folders, a per-task source and a replay stream source."""
