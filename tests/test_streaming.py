@@ -76,3 +76,11 @@ def test_keyed_process_counts(spark, small):
     out = ps.keyed_process(spark, small)
     assert out.filter("clicks < 0 OR checkouts < 0 OR pages > clicks").count() == 0
     assert out.count() > 0
+
+
+def test_streamed_pv_uv_matches_batch_counts(spark, small):
+    out, ck = jobs.scratch_dirs(spark, "pvuv-test")
+    jobs.run_to_table(jobs.pv_uv(jobs.click_stream(spark, small, batches=1)), out, ck)
+    streamed = {r.window_start: (r.pv, r.uv) for r in spark.read.parquet(out).collect()}
+    batch = {r.window_start: (r.pv, r.uv) for r in pw.window_pv_uv(spark, small).collect()}
+    assert streamed and all(batch[k] == v for k, v in streamed.items())
