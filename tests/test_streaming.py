@@ -84,3 +84,15 @@ def test_streamed_pv_uv_matches_batch_counts(spark, small):
     streamed = {r.window_start: (r.pv, r.uv) for r in spark.read.parquet(out).collect()}
     batch = {r.window_start: (r.pv, r.uv) for r in pw.window_pv_uv(spark, small).collect()}
     assert streamed and all(batch[k] == v for k, v in streamed.items())
+
+
+def test_streamed_text_file_sink_round_trip(spark, small):
+    from tidemark.operators.transforms import render_events
+
+    clicks = jobs.click_stream(spark, small)
+    lines = clicks.select(render_events(clicks).alias("value"))
+    out, ck = jobs.scratch_dirs(spark, "text-sink-test")
+    jobs.run_to_table(lines, out, ck, fmt="text")
+    jobs.run_to_table(lines, out, ck, fmt="text")  # a rerun on the same checkpoint adds nothing
+    back = sorted(r.value for r in spark.read.text(out).collect())
+    assert back == sorted(r.line for r in pc.click_file_lines(spark, small).collect())
