@@ -205,3 +205,16 @@ SELECT make_timestamp(hs.h * 1000) AS window_start, coalesce(v.clicks, 0) AS cli
        coalesce(o.checkouts, 0) AS checkouts, coalesce(p.paid, 0) AS paid
 FROM hs LEFT JOIN v ON hs.h = v.h LEFT JOIN o ON hs.h = o.h LEFT JOIN p ON hs.h = p.h
 """
+
+
+# Expected result (DuckDB): per user and tumbling 5 s window, the sorted ids of each side.
+CHECKOUTS_AND_CLICKS_PER_WINDOW_SQL = """
+WITH t AS (SELECT user_name, checkout_ms - checkout_ms % 5000 AS ws, checkout_id AS l, NULL::BIGINT AS r FROM checkouts
+           UNION ALL
+           SELECT user_name, event_ms - event_ms % 5000, NULL, seq FROM hits WHERE event_ms IS NOT NULL),
+     g AS (SELECT user_name, ws, coalesce(list_sort(list(l) FILTER (WHERE l IS NOT NULL)), []::BIGINT[]) AS left_ids,
+                  coalesce(list_sort(list(r) FILTER (WHERE r IS NOT NULL)), []::BIGINT[]) AS right_seqs
+           FROM t GROUP BY user_name, ws)
+SELECT user_name, make_timestamp(ws * 1000) AS window_start, left_ids, right_seqs,
+       CAST(len(left_ids) AS BIGINT) AS n_left, CAST(len(right_seqs) AS BIGINT) AS n_right FROM g
+"""
