@@ -126,3 +126,26 @@ def group_apply(spark: SparkSession, base: str, size: int = 3_600_000) -> DataFr
     out = udfs.apply_groups(w.select("url", "user_name", WSTART), ["url", WSTART], distinct_visitors,
                             f"url string, {WSTART} long, users long")
     return out.select("url", *window_bounds(size), "users")
+
+
+# Expected results (DuckDB) for the jobs whose answer does not depend on placement choices.
+CLICKS_BY_TASK_PARITY_SQL = "SELECT seq, src_task, CAST(src_task % 2 AS INTEGER) AS partition FROM hits"
+CLICKS_BY_SOURCE_TASK_SQL = "SELECT seq, CAST(src_task AS INTEGER) AS partition FROM hits"
+CLICKS_AND_MEAN_TIME_PER_USER_10S_SQL = """
+SELECT user_name, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) * 1000) AS window_end,
+       count(*) AS clicks, CAST(sum(CAST(event_ms AS HUGEINT)) // count(*) AS BIGINT) AS avg_ms
+FROM (SELECT user_name, event_ms, event_ms - event_ms % 10000 AS ws FROM hits WHERE event_ms IS NOT NULL)
+GROUP BY user_name, ws
+"""
+VISITORS_PER_URL_HOUR_SQL = """
+SELECT url, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3600000) * 1000) AS window_end,
+       count(DISTINCT user_name) + max(CASE WHEN user_name IS NULL THEN 1 ELSE 0 END) AS users
+FROM (SELECT url, user_name, event_ms - event_ms % 3600000 AS ws FROM hits WHERE event_ms IS NOT NULL)
+GROUP BY url, ws
+"""
+URL_PATH_SEGMENTS_SQL = """
+SELECT seq, CAST(pos AS INTEGER) AS pos, segment FROM (
+  SELECT seq, unnest(range(len(p))) AS pos, unnest(p) AS segment
+  FROM (SELECT seq, list_filter(string_split(split_part(url, '?', 1), '/'), lambda x: x <> '') AS p
+        FROM hits WHERE url IS NOT NULL))
+"""
