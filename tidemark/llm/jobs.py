@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, lines
+from tidemark.llm import bpe, decontaminate, fingerprints, lines, toxicity
 from tidemark.llm.columns import read_table, whole_text
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -35,3 +35,34 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def learning_split(doc_id: Column, parts: int, held_out: int) -> Column:
+    """Whether a document is held out from learning, by a checksum of its id."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % parts == held_out
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity and whether it counts as toxic; a third of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = learning_split(F.col("doc_id"), 3, 1)
+    labels = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: fingerprints of its text and of the text with its last third replaced by the next
+    document's beginning, with their likeness to each other and to the next document."""
+    text, then = F.col("text"), F.col("next_text")
+    docs = read_table(spark, folder, "documents").select("doc_id", whole_text(F.col("text")).alias("text"))
+    both = fingerprints.with_next_document(docs.withColumn("bins", fingerprints.fingerprint_bins(text)), ["text", "bins"])
+    third = F.floor(F.length(text) / 3).cast("int")
+    edited = (both.withColumn("edited", F.concat(F.substring(text, F.lit(1), F.length(text) - third), F.substring(then, F.lit(1), third)))
+              .select("doc_id", F.length(text).cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "bins", "next_bins",
+                      fingerprints.fingerprint_bins(F.col("edited")).alias("edited_bins")))
+    return edited.select("doc_id", "n_chars", "edited_sha256", fingerprints.pack_bins(F.col("bins")).alias("fingerprint"),
+                         fingerprints.pack_bins(F.col("edited_bins")).alias("edited_fingerprint"),
+                         fingerprints.likeness(F.col("bins"), F.col("edited_bins")).alias("near_edited"),
+                         fingerprints.likeness(F.col("bins"), F.col("next_bins")).alias("near_next"))
