@@ -85,5 +85,5 @@ def test_benchmark_passages_match_a_plain_search(spark, make_docs):
 
 def test_benchmark_without_items_or_documents(spark, make_docs):
     none = spark.createDataFrame([], "item_id int, text string")
-    assert [r.n_hit for r in contamination(make_docs([(1, "a b"), (1, "a b")]), none).collect()] == [0, 0]
+    assert [r.n_hit for r in contamination(make_docs([(1, "a b"), (1, "a b")]), none).collect()] == [0]
     assert contamination(make_docs([]), none).count() == 0

@@ -24,6 +24,31 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def merge_neighbours(values: Column, length: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """``merge`` over each run of ``length`` consecutive values, in about log2(length) passes.
+
+    The last ``length - 1`` places have no full run and are cut off.
+    """
+    def widen(done: Column, have: int, base: Column) -> Column:
+        if have == length:
+            return done
+        step = min(have, length - have)
+        other = done if step == have else _runs(base, step, merge)
+        return let(F.zip_with(done, F.slice(other, have + 1, F.greatest(F.size(other) - have, F.lit(0))), merge),
+                   lambda wider: widen(wider, have + step, base))
+
+    return let(values, lambda v: let(widen(v, 1, v), lambda m: F.slice(m, 1, F.greatest(F.size(m) - (length - 1), F.lit(0)))))
+
+
+def _runs(values: Column, length: int, merge: Callable[[Column, Column], Column]) -> Column:
+    return values if length == 1 else merge_neighbours(values, length, merge)
+
+
 def run_over_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                      schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package importable in the workers."""

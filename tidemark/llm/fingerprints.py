@@ -9,23 +9,16 @@ agree by chance, 1 in 256, is taken out of the likeness.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import ascii_lower, whole_text
+from tidemark.llm.columns import ascii_lower, let, whole_text
 
 BIN_BITS, LOW_BITS, SHINGLE = 7, 8, 5
 BINS, CHANCE = 1 << BIN_BITS, 1 / (1 << LOW_BITS)
 _NO_ID = -(1 << 63)
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` worked out once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _bin(x: Column) -> Column:
     return F.shiftright(x, 64 - BIN_BITS) + (BINS // 2)
 
@@ -33,20 +26,24 @@ def _bin(x: Column) -> Column:
 def fingerprint_bins(text: Column) -> Column:
     """The stored low bits of each bin, as an array of 128 integers; empty for a text without words."""
     words = F.filter(F.split(ascii_lower(whole_text(text)), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    hashes = let(words, lambda w: F.when(F.size(w) > 0, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE - 1), F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, SHINGLE))))
-        .otherwise(F.array().cast("array<bigint>")))
+    hashes = let(F.transform(words, lambda w: F.xxhash64(w)), lambda w: F.when(F.size(w) > 0, F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE, F.lit(0))),
+        lambda i: F.xxhash64(*(F.get(w, i + j) for j in range(SHINGLE))))).otherwise(F.array().cast("array<bigint>")))
     smallest = let(F.sort_array(hashes), lambda s: F.filter(
         s, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(s, i - 1)))))
 
-    def fill(found: Column) -> Column:
-        filled = F.transform(found, lambda x: F.struct(_bin(x).alias("bin"), x.bitwiseAND((1 << LOW_BITS) - 1).alias("low")))
-        empty = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.lit(BINS - 1).cast("bigint")), F.transform(found, _bin))
-        copied = F.transform(empty, lambda b: F.struct(b.alias("bin"), F.array_min(F.transform(
-            found, lambda x: F.struct(F.xxhash64(b, _bin(x)).alias("priority"), x.bitwiseAND((1 << LOW_BITS) - 1).alias("low"))))["low"].alias("low")))
-        return F.when(F.size(found) > 0, F.transform(F.array_sort(F.concat(filled, copied)), lambda x: x["low"].cast("int")))
+    low = (1 << LOW_BITS) - 1
+
+    def fill(filled: Column) -> Column:
+        """All bins' stored bits, from longs with the bin in the high part and the stored bits in the low part."""
+        empty = F.array_except(F.sequence(F.lit(0).cast("bigint"), F.lit(BINS - 1).cast("bigint")),
+                               F.transform(filled, lambda x: F.shiftright(x, LOW_BITS)))
+        copied = F.transform(empty, lambda b: F.shiftleft(b, LOW_BITS).bitwiseOR(F.array_min(F.transform(
+            filled, lambda x: F.xxhash64(b, F.shiftright(x, LOW_BITS)).bitwiseAND(~low).bitwiseOR(x.bitwiseAND(low)))).bitwiseAND(low)))
+        return F.when(F.size(filled) > 0, F.transform(F.sort_array(F.concat(filled, copied)), lambda x: x.bitwiseAND(low).cast("int")))
 
-    return F.coalesce(let(smallest, fill), F.array().cast("array<int>"))
+    filled = F.transform(smallest, lambda x: F.shiftleft(_bin(x), LOW_BITS).bitwiseOR(x.bitwiseAND(low)))
+    return F.coalesce(let(filled, fill), F.array().cast("array<int>"))
 
 
 def pack_bins(bins: Column) -> Column:
