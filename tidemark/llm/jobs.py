@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, fingerprints, lines, toxicity
+from tidemark.llm import bpe, decontaminate, fingerprints, lines, near_copies as near_copy, toxicity
 from tidemark.llm.columns import read_table, whole_text
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -66,3 +66,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                          fingerprints.pack_bins(F.col("edited_bins")).alias("edited_fingerprint"),
                          fingerprints.likeness(F.col("bins"), F.col("edited_bins")).alias("near_edited"),
                          fingerprints.likeness(F.col("bins"), F.col("next_bins")).alias("near_next"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of distinct five-word shingles and the smallest id among its near copies."""
+    return near_copy.near_copy_groups(read_table(spark, folder, "documents"), percent=80, shingle=5)
