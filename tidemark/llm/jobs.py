@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, fingerprints, lines, near_copies as near_copy, toxicity
+from tidemark.llm import (
+    bpe, decontaminate, fingerprints, language_model, licences, lines, near_copies as near_copy, secrets, toxicity, warc,
+)
 from tidemark.llm.columns import read_table, whole_text
+from tidemark.session import checkpoint_root
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -71,3 +75,32 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of distinct five-word shingles and the smallest id among its near copies."""
     return near_copy.near_copy_groups(read_table(spark, folder, "documents"), percent=80, shingle=5)
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the log-probability of its text under a bigram model and under single words; a
+    seventh of the documents is held out from learning."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = learning_split(F.col("doc_id"), 7, 2)
+    model = language_model.fit(docs.filter(~held_out), f"{checkpoint_root(spark)}/language-model-{uuid.uuid4().hex}")
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, equal payloads once, and return what reading them back gives."""
+    place = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+    archives = warc.write_archives(read_table(spark, folder, "pages"), place)
+    return warc.read_archives(archives, place).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of the documents that grants a licence, with the licence's family."""
+    checkpoint_root(spark)
+    return licences.find_licences(read_table(spark, folder, "documents"))
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credential in the documents, as a digest with its place."""
+    checkpoint_root(spark)
+    return secrets.find_secrets(read_table(spark, folder, "documents"))
