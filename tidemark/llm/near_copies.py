@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import run_over_batches
+from tidemark.llm.columns import run_over_batches, shuffles_freed
 from tidemark.llm.words import WHITESPACE, join_hashes, split_words
 from tidemark.session import checkpoint_root
 
@@ -108,12 +108,16 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` pairs that reach the similarity, by comparing their whole sets."""
+    """The ``a, b`` pairs that reach the similarity, by comparing their whole sets.
+
+    Sets hold the high 32 bits of each hash: two texts of a thousand words have a chance match among
+    their differing shingles about once in 100,000 comparisons, which halves what is moved.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+                x, y = np.frombuffer(left.as_buffer(), np.uint32), np.frombuffer(right.as_buffer(), np.uint32)
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 common = int((y[at] == x).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
@@ -133,7 +137,16 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Da
     Rows that share a ``doc_id`` stay separate rows; rows without one count as id null.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    with shuffles_freed(docs.sparkSession):
+        marks, roots = _marks_and_roots(docs.select("doc_id", "text"), percent, shingle)
+    rooted = marks.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = rooted.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return (rooted.join(smallest, "root", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def _marks_and_roots(docs: DataFrame, percent: int, shingle: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, node, n`` of every text, with equal sets as one node, and the root of every linked node."""
     common = docs.sparkSession.sparkContext.broadcast(np.packbits(_common_cells(docs, shingle)).tobytes())
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +164,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Da
     marks = run_over_batches(docs, summarise, "doc_id bigint, node bigint, n bigint, listed array<bigint>").checkpoint()
     nodes = marks.filter("n > 0")
     lists = nodes.groupBy("node").agg(F.first("n").alias("n"), F.first("listed").alias("listed")).select("node", "n", F.explode("listed").alias("hash"))
-    shared = lists.join(lists.groupBy("hash").agg(F.count(F.lit(1)).alias("nodes")).filter("nodes > 1").select("hash"), "hash").checkpoint()
+    shared = lists.withColumn("nodes", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter("nodes > 1").drop("nodes").checkpoint()
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.zeros((3, 1), np.int64)
@@ -170,11 +183,12 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Da
         for batch in batches:
             sets = list(_shingle_sets(batch.column("text"), shingle))
             yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in sets], pa.int64()),
-                                              pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "hashes"])
+                                              pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())], names=["node", "hashes"])
 
+    first_pairs = first_pairs.checkpoint()
     wanted = shared.select("node").distinct()
     sources = docs.join(marks.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = run_over_batches(sources, whole_sets, "node bigint, hashes binary").dropDuplicates(["node"]).checkpoint()
+    sets = run_over_batches(sources, whole_sets, "node bigint, hashes binary").checkpoint()
 
     first_links = _linked(first_pairs, sets, percent).checkpoint()
     groups = components(first_links)
@@ -187,8 +201,4 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Da
               .filter((F.lit(100) * F.least("n", "other_n") >= F.lit(percent) * F.greatest("n", "other_n"))).select("a", "b"))
     links = first_links.union(_linked(across, sets, percent))
     roots = components(links)
-
-    rooted = marks.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = rooted.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (rooted.join(smallest, "root", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    return marks, roots
