@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import run_over_batches
+from tidemark.llm.columns import run_over_batches, shuffles_freed
 from tidemark.llm.words import WHITESPACE, mix, split_words
 
 END, START = np.uint64(0x5EED0E4D), np.uint64(0x5EED57A7)
@@ -151,10 +151,14 @@ def fit(texts: DataFrame, folder: str) -> Model:
 
     Null counts as the empty text, which is an end mark alone.
     """
+    with shuffles_freed(texts.sparkSession):
+        return _fit(texts, folder)
+
+
+def _fit(texts: DataFrame, folder: str) -> Model:
     files, root = _files(folder)
     files.create_dir(root, recursive=True)
-    pairs = count_pairs(texts)
-    pairs.write.parquet(f"{folder}/pairs")
+    count_pairs(texts).write.parquet(f"{folder}/pairs")
     pairs = texts.sparkSession.read.parquet(f"{folder}/pairs")
     seen = lambda k: F.count_if(F.col("n") == k if k < 3 else F.col("n") >= 3)
     heads = pairs.groupBy("before").agg(F.sum("n").alias("total"), *(seen(k).alias(f"n{k}") for k in (1, 2, 3)))
@@ -172,6 +176,7 @@ def fit(texts: DataFrame, folder: str) -> Model:
     _write_arrays(run_over_batches(pairs, hashed, "key bigint, n int"), folder, "pairs")
     taken = F.when(F.col("kinds") == 1, lower[0]).when(F.col("kinds") == 2, lower[1]).otherwise(lower[2])
     tokens, different, bigrams, back = words.agg(F.sum("count"), F.count(F.lit(1)), F.sum("kinds"), F.sum(taken)).first()
+    files.delete_dir(f"{root}/pairs")  # the arrays hold all of it
     return Model(folder, tokens or 0, different, bigrams or 0, discounts, lower, back / bigrams if bigrams else 1.0)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.columns import ASCII_WHITESPACE, ascii_lower, run_over_batches, small_batches, whole_text
+from tidemark.llm.columns import ASCII_WHITESPACE, ascii_lower, run_over_batches, shuffles_freed, small_batches, whole_text
 from tidemark.session import checkpoint_root
 
 _SORT = ["h1", "h2", "doc_id", "text_key", "pos"]
@@ -65,8 +65,9 @@ def _border_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
     """``doc_id, text_key, pos`` of every line to drop; see :func:`keep_bitmaps`."""
     checkpoint_root(docs.sparkSession)
-    placed = line_occurrences(docs, min_chars).repartitionByRange(*_SORT[:3]).sortWithinPartitions(*_SORT)
-    placed = placed.checkpoint()  # both passes below must see the same partitions
+    with shuffles_freed(docs.sparkSession):
+        placed = line_occurrences(docs, min_chars).repartitionByRange(*_SORT[:3]).sortWithinPartitions(*_SORT)
+        placed = placed.checkpoint()  # both passes below must see the same partitions
     borders: dict[tuple[int, int], list[tuple[int, int]]] = {}
     for row in run_over_batches(placed, _border_counts, "part int, h1 bigint, h2 bigint, docs bigint").collect():
         borders.setdefault((row.h1, row.h2), []).append((row.part, row.docs))

@@ -58,7 +58,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def _powers(n: int, cache: dict = {}) -> tuple[np.ndarray, np.ndarray]:
-    if len(cache.get("up", ())) < n:
+    if "up" not in cache or len(cache["up"]) < n:
         size = max(n, CHUNK_BYTES)
         for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
             steps = np.full(size, base, np.uint64)
