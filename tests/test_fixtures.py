@@ -60,10 +60,10 @@ def ms(ts):
 
 
 def test_word_count(spark):
-    lines = ["hello java", "hello spark", "hello flink", "spark hadoop"]
+    lines = ["red kite over red barn", "kite string", "red fox"]
     base = tables(spark, text_lines=[(i, "/words.txt", i + 1, t) for i, t in enumerate(lines)])
     got = dict(rows(pr.word_count(spark, base), "word", "n"))
-    assert got == {"hello": 3, "spark": 2, "java": 1, "flink": 1, "hadoop": 1}
+    assert got == {"red": 3, "kite": 2, "over": 1, "barn": 1, "string": 1, "fox": 1}
 
 
 def test_tokenize_edge_lines(spark):
@@ -138,12 +138,11 @@ def test_interval_join_includes_lower_bound(spark):
 
 
 def test_reconcile(spark):
-    app = [("order-1", "app", 1000), ("order-2", "app", 2000), ("order-3", "app", 3500)]
-    # Made-up payment rows; the misspelled provider and status values are deliberate.
-    provider = [("order-1", "thrid-party", "sucess", 3000), ("order-3", "thrid-party", "sucess", 4000)]
+    app = [("ord-71", "web", 60_000), ("ord-72", "mini", 61_500), ("ord-73", "app", 64_000), ("ord-74", "web", 70_000)]
+    provider = [("ord-71", "gateway-a", "succeeded", 61_200), ("ord-74", "gateway-b", "succeeded", 70_300)]
     got = rows(pj.payment_reconcile(spark, tables(spark, app_payments=app, provider_payments=provider)),
                "order_id", "outcome")
-    assert got == [("order-1", "matched"), ("order-2", "provider_missing"), ("order-3", "matched")]
+    assert got == [("ord-71", "matched"), ("ord-72", "provider_missing"), ("ord-73", "provider_missing"), ("ord-74", "matched")]
 
 
 def test_bounded_watermark(spark):

@@ -75,3 +75,13 @@ def test_split_words_drops_trailing_only(spark):
     df = spark.createDataFrame([("  a b  ",)], "s string")
     assert df.select(split_words("s")).first()[0] == ["", "", "a", "b"]
     assert df.select(F.size(split_words(F.lit("   ")))).first()[0] == 0
+
+
+def test_every_long_renders_as_a_time(spark):
+    from tidemark.functions.columns import format_millis, ms_to_ts
+    known = {1000: "1970-01-01 00:00:01.0", -1: "1969-12-31 23:59:59.999", 253402300800000: "10000-01-01 00:00:00.0",
+             (1 << 63) - 1: "292278994-08-17 07:12:55.807"}
+    df = spark.createDataFrame([(k,) for k in [*known, -(1 << 63)]], "ms bigint")
+    got = {r.ms: (r.text, r.late) for r in df.select("ms", format_millis("ms").alias("text"), ms_to_ts("ms").isNull().alias("late")).collect()}
+    assert {k: got[k][0] for k in known} == known
+    assert got[(1 << 63) - 1][1] and got[-(1 << 63)][1] and not got[1000][1]

@@ -40,9 +40,17 @@ def parse_long_strict(s: Column | str) -> Column:
     return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("bigint"))
 
 
+_LAST_MS = ((1 << 63) - 1) // 1000
+# The calendar repeats every 400 years.
+_CYCLE_MS = 146_097 * 86_400_000
+
+
 def ms_to_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp (an instant; display follows the session zone)."""
-    return F.timestamp_millis(_c(ms))
+    """Epoch milliseconds to a timestamp (an instant; display follows the session zone).
+
+    Null where the time lies outside the range of timestamps, about 290,000 years either way.
+    """
+    return F.when(_c(ms).between(-_LAST_MS, _LAST_MS), F.timestamp_millis(_c(ms)))
 
 
 def ts_to_ms(ts: Column | str) -> Column:
@@ -59,9 +67,16 @@ def format_millis(ms: Column | str) -> Column:
 
     The fraction is the milliseconds as three digits with trailing zeros cut,
     one digit always kept (``:01.0``, ``:18.43``), as ``java.sql.Timestamp`` prints.
+    Any long has a rendering: years past 2369 are counted in whole cycles of 400 years.
     """
     ms = _c(ms)
-    base = F.date_format(_ntz_from_ms(ms), "yyyy-MM-dd HH:mm:ss")
+    in_cycle = F.pmod(ms, F.lit(_CYCLE_MS))
+    near = _ntz_from_ms(in_cycle)
+    cycles = F.when(ms < 0, floor_div(ms + _CYCLE_MS, _CYCLE_MS) - 1).otherwise(floor_div(ms, _CYCLE_MS))  # the smallest long has none below
+    year = F.year(near) + F.lit(400) * cycles
+    base = F.when(ms.between(0, _CYCLE_MS - 1), F.date_format(_ntz_from_ms(in_cycle), "yyyy-MM-dd HH:mm:ss")).otherwise(
+        F.concat(F.when(F.length(year.cast("string")) < 4, F.lpad(year.cast("string"), 4, "0")).otherwise(year.cast("string")),
+                 F.date_format(near, "-MM-dd HH:mm:ss")))
     frac = F.regexp_replace(F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0"), "0{1,2}\\z", "")
     return F.concat(base, F.lit("."), frac)
 

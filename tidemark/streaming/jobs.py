@@ -207,7 +207,10 @@ def to_kafka(messages: DataFrame, servers: str, topic: str, checkpoint: str):
 
 
 def from_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
-    """Raw lines from a Kafka topic as (line_id, value); offsets live in the query checkpoint."""
+    """Raw lines from a Kafka topic as (line_id, value); offsets live in the query checkpoint.
+
+    Offsets repeat in every partition, so ``line_id`` holds the partition above 48 bits of offset.
+    """
     k = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
          .option("startingOffsets", starting).load())
-    return k.select(F.col("offset").alias("line_id"), F.col("value").cast("string").alias("value"))
+    return k.select(F.shiftleft(F.col("partition").cast("bigint"), 48).bitwiseOR(F.col("offset")).alias("line_id"), F.col("value").cast("string").alias("value"))
