@@ -5,11 +5,11 @@ The join is exact.  It works on a token-group matrix:
 1. Each text becomes its set of shingle hashes.  Equal sets are one set from here on.  Hashes are put
    in one global order, common ones last, and of a set of n only the first n - ceil(t n) + 1 are
    listed: two sets that reach the similarity t share one of these.
-2. Sets that follow each other in the list of some hash are compared first, and the links found
-   join similar texts into groups.
-3. The matrix holds, per hash, the groups whose members list it.  A set's overlap with a group's
-   union bounds its overlap with every member, so a group without a common listed hash is never
-   opened; members of the other groups are compared one by one.
+2. Sets that follow each other in the list of some hash are compared first, once in the order of their
+   sizes and once in a mixed order, and the links found join similar texts into groups.
+3. The matrix holds, per hash, the groups whose members list it.  A set queries the larger groups that
+   list one of its hashes.  Its overlap with the token union of a group, or of part of a large group,
+   bounds its overlap with every member; only members of unions that pass are compared one by one.
 
 Large groups of copies thus collapse in step 2, and step 3 compares only across groups.
 """
@@ -28,6 +28,7 @@ from tidemark.llm.words import WHITESPACE, join_hashes, split_words
 from tidemark.session import checkpoint_root
 
 CELLS = 1 << 22  # of the table that tells common hashes from rare ones: 512 KB as a bitmap
+UNION_HASHES = 1 << 18  # of the sets that one token union covers, so that a union stays about a megabyte
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
@@ -107,25 +108,55 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` pairs that reach the similarity, by comparing their whole sets.
+def _overlapping(pairs: DataFrame, left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` pairs where set a shares enough with b to be similar to a set of b's ``least`` size or more.
 
-    Sets hold the high 32 bits of each hash: two texts of a thousand words have a chance match among
-    their differing shingles about once in 100,000 comparisons, which halves what is moved.
+    ``right`` holds sets or unions of sets.  For a set, ``least`` is its own size and the test is exact;
+    a union passes whenever one of its members would.  Sets hold the high 32 bits of each hash: two
+    texts of a thousand words have a chance match among their differing shingles about once in
+    100,000 comparisons, which halves what is moved.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = np.frombuffer(left.as_buffer(), np.uint32), np.frombuffer(right.as_buffer(), np.uint32)
+            for one, other, least in zip(batch.column("left"), batch.column("right"), batch.column("least").to_pylist()):
+                x, y = np.frombuffer(one.as_buffer(), np.uint32), np.frombuffer(other.as_buffer(), np.uint32)
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                common = int((y[at] == x).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+                keep.append((100 + percent) * int((y[at] == x).sum()) >= percent * (len(x) + least))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("right"))
-    return run_over_batches(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right"), compare, "a bigint, b bigint")
+    left = left.select(F.col("node").alias("a"), F.col("hashes").alias("left"))
+    right = right.select(F.col("node").alias("b"), F.col("hashes").alias("right"), "least")
+    return run_over_batches(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right", "least"), compare, "a bigint, b bigint")
+
+
+def _neighbours(placed: DataFrame, order: list[str], percent: int) -> DataFrame:
+    """``a, b``: sets of different groups that follow each other in the list of some hash."""
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((4, 1), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                rows = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in ("hash", "n", "node", "group")])], axis=1)
+                last = rows[:, -1:]
+                one, other = rows[:, :-1], rows[:, 1:]
+                near = (one[0] == other[0]) & (one[3] != other[3]) & (100 * np.minimum(one[1], other[1]) >= percent * np.maximum(one[1], other[1]))
+                pairs = np.unique(np.sort(np.stack([one[2][near], other[2][near]]), axis=0), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    in_order = placed.repartitionByRange("hash", *order).sortWithinPartitions("hash", *order).select("hash", "n", "node", "group")
+    return run_over_batches(in_order, follow, "a bigint, b bigint").distinct()
+
+
+def _unions(members: DataFrame) -> DataFrame:
+    """``node, group, members, hashes, least, most``: token unions of parts of each group, of about a megabyte of sets each."""
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            united = [np.unique(np.concatenate([np.frombuffer(s.as_buffer(), np.uint32) for s in sets])).tobytes() for sets in batch.column("sets")]
+            yield batch.drop_columns(["sets"]).append_column("hashes", pa.array(united, pa.binary()))
+
+    parts = members.groupBy("group", "part").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("members"), F.min("least").alias("least"),
+                                                 F.max("least").alias("most"), F.collect_list("hashes").alias("sets"))
+    return run_over_batches(parts, unite, "group bigint, part bigint, node bigint, members bigint, least bigint, most bigint, hashes binary")
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
@@ -166,39 +197,42 @@ def _marks_and_roots(docs: DataFrame, percent: int, shingle: int) -> tuple[DataF
     lists = nodes.groupBy("node").agg(F.first("n").alias("n"), F.first("listed").alias("listed")).select("node", "n", F.explode("listed").alias("hash"))
     shared = lists.withColumn("nodes", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter("nodes > 1").drop("nodes").checkpoint()
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((3, 1), np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                rows = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in ("hash", "n", "node")])], axis=1)
-                last = rows[:, -1:]
-                near = (rows[0, 1:] == rows[0, :-1]) & (100 * rows[1, :-1] >= percent * rows[1, 1:])
-                pairs = np.unique(np.stack([rows[2, :-1][near], rows[2, 1:][near]]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-
-    in_order = shared.repartitionByRange("hash", "n", "node").sortWithinPartitions("hash", "n", "node")
-    first_pairs = run_over_batches(in_order, neighbours, "a bigint, b bigint").distinct()
-
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_shingle_sets(batch.column("text"), shingle))
             yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in sets], pa.int64()),
                                               pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())], names=["node", "hashes"])
 
-    first_pairs = first_pairs.checkpoint()
     wanted = shared.select("node").distinct()
     sources = docs.join(marks.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = run_over_batches(sources, whole_sets, "node bigint, hashes binary").checkpoint()
-
-    first_links = _linked(first_pairs, sets, percent).checkpoint()
-    groups = components(first_links)
-    placed = (shared.join(groups, "node", "left").select("hash", "n", "node", F.coalesce("root", "node").alias("group")))
-    matrix = placed.select("hash", "group").distinct()
-    members = placed.select(F.col("node").alias("b"), F.col("n").alias("other_n"), F.col("group").alias("other")).distinct()
-    open_groups = (placed.join(matrix.select("hash", F.col("group").alias("other")), "hash").filter(F.col("group") < F.col("other"))
-                   .select(F.col("node").alias("a"), "n", "other").distinct())
-    across = (open_groups.join(members, "other")
-              .filter((F.lit(100) * F.least("n", "other_n") >= F.lit(percent) * F.greatest("n", "other_n"))).select("a", "b"))
-    links = first_links.union(_linked(across, sets, percent))
+    sets = (run_over_batches(sources, whole_sets, "node bigint, hashes binary").dropDuplicates(["node"])
+            .withColumn("least", (F.octet_length("hashes") / 4).cast("long")).checkpoint())
+
+    links = _overlapping(_neighbours(shared.withColumn("group", F.col("node")), ["n", "node"], percent), sets, sets, percent).checkpoint()
+    placed = _placed(shared, components(links))
+    mixed = placed.withColumn("turn", F.xxhash64("hash", "node"))
+    links = links.union(_overlapping(_neighbours(mixed, ["turn"], percent), sets, sets, percent)).checkpoint()
     roots = components(links)
-    return marks, roots
+    return marks, components(links.union(_links_across(_placed(shared, roots), sets, roots, percent)))
+
+
+def _placed(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+
+
+def _links_across(placed: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """All links between sets of different groups; sets of the smaller group query the larger one."""
+    grouped = _placed(sets, roots)
+    sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.ceil(F.sum("least") / UNION_HASHES).alias("parts"))
+    members = grouped.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts", "size")
+    unions = _unions(members).checkpoint()
+
+    ranked = placed.join(sizes.select("group", "size"), "group").withColumn("rank", F.struct("size", "group"))
+    matrix = ranked.select("hash", F.col("rank").alias("other")).distinct()
+    queries = ranked.join(matrix, "hash").filter("rank < other").select(F.col("node").alias("a"), "n", F.col("other.group").alias("group")).distinct()
+    bounded = (queries.join(unions.select("group", F.col("node").alias("b"), "least", "most"), "group")
+               .filter((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))).select("a", "b"))
+    opened = _overlapping(bounded, sets, unions, percent).join(unions.select(F.col("node").alias("b"), "group", "part", "members"), "b").checkpoint()
+    inside = members.select("group", "part", F.col("node").alias("b"))
+    pairs = opened.filter("members > 1").select("a", "group", "part").join(inside, ["group", "part"]).select("a", "b")
+    return opened.filter("members = 1").select("a", "b").union(_overlapping(pairs, sets, sets, percent))
