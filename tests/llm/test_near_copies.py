@@ -38,3 +38,17 @@ def test_groups_match_a_comparison_of_all_pairs(make_docs):
 
 def test_no_documents(make_docs):
     assert near_copy_groups(make_docs([])).count() == 0
+
+
+def test_large_groups_of_edited_copies_and_texts_around_one_passage(make_docs):
+    rng = random.Random(3)
+    base, passage = [f"b{i}" for i in range(120)], [f"p{i}" for i in range(60)]
+    rows = []
+    for i in range(110):
+        text = list(base)
+        for at in rng.sample(range(120), rng.choice([1, 2, 3])):
+            text[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(text)))
+    rows += [(200 + i, " ".join(passage + [f"own{i}x{j}" for j in range(10)])) for i in range(80)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(make_docs(rows)).collect()}
+    assert got == _by_hand(rows)
