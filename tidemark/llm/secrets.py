@@ -54,7 +54,8 @@ def corpus_words(docs: DataFrame, found: DataFrame, min_count: int = 5) -> DataF
     """``word``: letter runs of the candidates that also stand alone in the texts, ``min_count`` times or more."""
     runs = found.select(F.explode(F.regexp_extract_all(F.lower("candidate"), F.lit("[a-z]{4,}"), F.lit(0))).alias("word")).distinct()
     words = docs.select(F.explode(F.filter(F.split(F.lower(whole_text(F.col("text"))), r"[^a-z0-9]+"), lambda w: F.length(w) >= 4)).alias("word"))
-    return words.join(runs, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count).select("word")
+    frequent = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)  # counted before the join, so that no word is a hot key
+    return frequent.join(runs, "word", "left_semi").select("word")
 
 
 def label_by_format(found: DataFrame) -> DataFrame:
