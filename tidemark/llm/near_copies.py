@@ -7,11 +7,16 @@ The join is exact.  It works on a token-group matrix:
    listed: two sets that reach the similarity t share one of these.
 2. Sets that follow each other in the list of some hash are compared first, once in the order of their
    sizes and once in a mixed order, and the links found join similar texts into groups.
-3. The matrix holds, per hash, the groups whose members list it.  A set queries the larger groups that
-   list one of its hashes.  Its overlap with the token union of a group, or of part of a large group,
-   bounds its overlap with every member; only members of unions that pass are compared one by one.
-
-Large groups of copies thus collapse in step 2, and step 3 compares only across groups.
+3. Sets without a link are grouped too, by the most frequent hash that they list and by size.  The
+   matrix holds, per hash, the groups whose members list it.  A set queries the larger groups that list
+   one of its hashes.  Its overlap with the token union of a group, or of part of a large group, bounds
+   its overlap with every member.  Within its own group of unlinked sets, the hashes that two or more
+   members have take the union's place: what a set shares with another member is among them.
+4. Groups that pass are opened and their members compared one by one, an eighth of them first: a group
+   that this links needs no further comparison.
+
+Large groups of copies thus collapse in step 2, and texts that only have a passage in common are told
+apart by one comparison each in step 3.
 """
 
 from __future__ import annotations
@@ -112,7 +117,8 @@ def _overlapping(pairs: DataFrame, left: DataFrame, right: DataFrame, percent: i
     """The ``a, b`` pairs where set a shares enough with b to be similar to a set of b's ``least`` size or more.
 
     ``right`` holds sets or unions of sets.  For a set, ``least`` is its own size and the test is exact;
-    a union passes whenever one of its members would.  Sets hold the high 32 bits of each hash: two
+    a union passes whenever one of its members would, and similar members have ``percent`` of a's size
+    at least.  Sets hold the high 32 bits of each hash: two
     texts of a thousand words have a chance match among their differing shingles about once in
     100,000 comparisons, which halves what is moved.
     """
@@ -121,8 +127,8 @@ def _overlapping(pairs: DataFrame, left: DataFrame, right: DataFrame, percent: i
             keep = []
             for one, other, least in zip(batch.column("left"), batch.column("right"), batch.column("least").to_pylist()):
                 x, y = np.frombuffer(one.as_buffer(), np.uint32), np.frombuffer(other.as_buffer(), np.uint32)
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                keep.append((100 + percent) * int((y[at] == x).sum()) >= percent * (len(x) + least))
+                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()) if len(y) else 0
+                keep.append(100 * (100 + percent) * common >= percent * (100 * len(x) + max(100 * least, percent * len(x))))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = left.select(F.col("node").alias("a"), F.col("hashes").alias("left"))
@@ -148,15 +154,19 @@ def _neighbours(placed: DataFrame, order: list[str], percent: int) -> DataFrame:
 
 
 def _unions(members: DataFrame) -> DataFrame:
-    """``node, group, members, hashes, least, most``: token unions of parts of each group, of about a megabyte of sets each."""
+    """Two rows per part of a group: the token union of its sets, and (``own``) the hashes that two or more of them have."""
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            united = [np.unique(np.concatenate([np.frombuffer(s.as_buffer(), np.uint32) for s in sets])).tobytes() for sets in batch.column("sets")]
-            yield batch.drop_columns(["sets"]).append_column("hashes", pa.array(united, pa.binary()))
+            counted = [np.unique(np.concatenate([np.frombuffer(s.as_buffer(), np.uint32) for s in sets]), return_counts=True) for sets in batch.column("sets")]
+            for own in (False, True):
+                hashes = [(found[times > 1] if own else found).tobytes() for found, times in counted]
+                yield (batch.drop_columns(["sets"]).append_column("own", pa.array([own] * len(hashes), pa.bool_()))
+                       .append_column("hashes", pa.array(hashes, pa.binary())))
 
-    parts = members.groupBy("group", "part").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("members"), F.min("least").alias("least"),
+    parts = members.groupBy("group", "part").agg(F.min("node").alias("member"), F.count(F.lit(1)).alias("members"), F.min("least").alias("least"),
                                                  F.max("least").alias("most"), F.collect_list("hashes").alias("sets"))
-    return run_over_batches(parts, unite, "group bigint, part bigint, node bigint, members bigint, least bigint, most bigint, hashes binary")
+    united = run_over_batches(parts, unite, "group bigint, part bigint, member bigint, members bigint, least bigint, most bigint, own boolean, hashes binary")
+    return united.filter("members > 1 or not own").withColumn("node", F.xxhash64("group", "part", "own"))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
@@ -195,7 +205,7 @@ def _marks_and_roots(docs: DataFrame, percent: int, shingle: int) -> tuple[DataF
     marks = run_over_batches(docs, summarise, "doc_id bigint, node bigint, n bigint, listed array<bigint>").checkpoint()
     nodes = marks.filter("n > 0")
     lists = nodes.groupBy("node").agg(F.first("n").alias("n"), F.first("listed").alias("listed")).select("node", "n", F.explode("listed").alias("hash"))
-    shared = lists.withColumn("nodes", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter("nodes > 1").drop("nodes").checkpoint()
+    shared = lists.withColumn("nodes", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter("nodes > 1").checkpoint()
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,26 +223,45 @@ def _marks_and_roots(docs: DataFrame, percent: int, shingle: int) -> tuple[DataF
     mixed = placed.withColumn("turn", F.xxhash64("hash", "node"))
     links = links.union(_overlapping(_neighbours(mixed, ["turn"], percent), sets, sets, percent)).checkpoint()
     roots = components(links)
-    return marks, components(links.union(_links_across(_placed(shared, roots), sets, roots, percent)))
+    return marks, components(links.union(_links_across(shared, sets, roots, percent)))
 
 
 def _placed(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
-def _links_across(placed: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """All links between sets of different groups; sets of the smaller group query the larger one."""
-    grouped = _placed(sets, roots)
-    sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.ceil(F.sum("least") / UNION_HASHES).alias("parts"))
-    members = grouped.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts", "size")
-    unions = _unions(members).checkpoint()
+def _matrix_groups(shared: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node, least, body, linked, size, part, group``: ``body`` is what links join so far, ``group`` the set's row of the matrix."""
+    alone = shared.join(roots, "node", "left_anti").groupBy("node").agg(F.max(F.struct("nodes", "hash")).alias("home"))
+    step = F.floor(20 * F.log("least"))  # sizes within five percent
+    based = (sets.select("node", "least").join(roots, "node", "left").join(alone, "node", "left")
+             .select("node", "least", F.coalesce("root", "node").alias("body"), F.col("root").isNotNull().alias("linked"),
+                     F.coalesce("root", F.xxhash64("home.hash", step)).alias("base")))
+    sizes = based.groupBy("base").agg(F.count(F.lit(1)).alias("size"), F.ceil(F.sum("least") / UNION_HASHES).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), "parts")
+    return (based.join(sizes, "base").withColumn("part", part)
+            .withColumn("group", F.when(F.col("linked"), F.col("base")).otherwise(F.xxhash64("base", "part"))).drop("base", "parts"))
+
+
+def _links_across(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links that join all bodies with similar members; sets of the smaller group query the larger one."""
+    groups = _matrix_groups(shared, sets, roots).checkpoint()
+    unions = _unions(sets.select("node", "hashes").join(groups, "node")).checkpoint()
 
-    ranked = placed.join(sizes.select("group", "size"), "group").withColumn("rank", F.struct("size", "group"))
+    ranked = shared.join(groups, "node").select("hash", "node", "n", "linked", F.struct("size", "group").alias("rank"))
     matrix = ranked.select("hash", F.col("rank").alias("other")).distinct()
-    queries = ranked.join(matrix, "hash").filter("rank < other").select(F.col("node").alias("a"), "n", F.col("other.group").alias("group")).distinct()
-    bounded = (queries.join(unions.select("group", F.col("node").alias("b"), "least", "most"), "group")
+    own = F.col("rank") == F.col("other")
+    queries = (ranked.join(matrix, "hash").filter((F.col("rank") < F.col("other")) | (own & ~F.col("linked")))
+               .select(F.col("node").alias("a"), "n", F.col("other.group").alias("group"), own.alias("own")).distinct())
+    bounded = (queries.join(unions.select("group", "own", F.col("node").alias("b"), "least", "most"), ["group", "own"])
                .filter((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))).select("a", "b"))
-    opened = _overlapping(bounded, sets, unions, percent).join(unions.select(F.col("node").alias("b"), "group", "part", "members"), "b").checkpoint()
-    inside = members.select("group", "part", F.col("node").alias("b"))
-    pairs = opened.filter("members > 1").select("a", "group", "part").join(inside, ["group", "part"]).select("a", "b")
-    return opened.filter("members = 1").select("a", "b").union(_overlapping(pairs, sets, sets, percent))
+    passed = _overlapping(bounded, sets, unions, percent).join(unions.drop("hashes").withColumnRenamed("node", "b"), "b").checkpoint()
+
+    inside = groups.select("group", "part", F.col("node").alias("b"), F.col("body").alias("body_b"))
+    pairs = (passed.filter("members > 1").select("a", "group", "part", "own").join(inside, ["group", "part"]).filter("not own or a < b")
+             .join(groups.select(F.col("node").alias("a"), F.col("body").alias("body_a")), "a"))
+    early = F.pmod(F.xxhash64("b"), F.lit(8)) == 0
+    first = _overlapping(pairs.filter(early).select("a", "b"), sets, sets, percent).checkpoint()
+    settled = first.join(pairs.filter(early), ["a", "b"]).select("body_a", "body_b").distinct()
+    rest = pairs.filter(~early).join(settled, ["body_a", "body_b"], "left_anti").select("a", "b")
+    return passed.filter("members = 1").select("a", F.col("member").alias("b")).union(first).union(_overlapping(rest, sets, sets, percent))
