@@ -29,13 +29,9 @@ SCHEMAS = {
 }
 T0 = dt.datetime(2025, 6, 1)
 
-CLICKS4 = [("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("John", "./fav", 3000), ("James", "prod?id=10", 4000)]
-CLICKS7 = CLICKS4 + [("Bob", "./fav", 3000), ("John", "./home", 4000), ("John", "./cart", 5000)]
-CLICKS8 = CLICKS4 + [("Bob", "./fav", 3000), ("John", "./home", 4000), ("Bob", "./fav", 4000),
-                     ("John", "./cart", 5000)]
-DISORDERED7 = [("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("John", "./fav", 5000),
-               ("James", "prod?id=10", 4000), ("Bob", "./fav", 3000), ("John", "./home", 4000),
-               ("John", "./cart", 3000)]
+# A made-up morning in a tea shop: equal times, times out of order, and a page that overtakes another.
+VISITS = [("ana", "/tea", 1500), ("raj", "/mugs", 2500), ("li", "/tea", 2600), ("ana", "/pots", 4200),
+          ("raj", "/mugs", 3100), ("li", "/cups", 6400), ("raj", "/tea", 6400), ("ana", "/tea", 5100)]
 
 
 def tables(spark, **rows) -> str:
@@ -74,46 +70,48 @@ def test_tokenize_edge_lines(spark):
 
 
 def test_running_max_keeps_first_row_fields(spark):
-    got = rows(pr.running_max(spark, tables(spark, hits=hits(CLICKS7))), "seq", "user_name", "url", "max_event_ms")
-    assert got[4:] == [(5, "Bob", "./cart", 3000), (6, "John", "./fav", 4000), (7, "John", "./fav", 5000)]
+    got = rows(pr.running_max(spark, tables(spark, hits=hits(VISITS))), "seq", "user_name", "url", "max_event_ms")
+    assert got[3:] == [(4, "ana", "/tea", 4200), (5, "raj", "/mugs", 3100), (6, "li", "/tea", 6400),
+                       (7, "raj", "/mugs", 6400), (8, "ana", "/tea", 5100)]
 
 
 def test_running_leader_newer_count_wins_ties(spark):
-    got = rows(pr.running_leader(spark, tables(spark, hits=hits(CLICKS8))), "seq", "leader_user", "leader_clicks")
-    assert [(u, c) for _, u, c in got] == [("Mary", 1), ("Bob", 1), ("John", 1), ("James", 1), ("Bob", 2),
-                                           ("John", 2), ("Bob", 3), ("John", 3)]
+    got = rows(pr.running_leader(spark, tables(spark, hits=hits(VISITS))), "seq", "leader_user", "leader_clicks")
+    assert [(u, c) for _, u, c in got] == [("ana", 1), ("raj", 1), ("li", 1), ("ana", 2), ("raj", 2), ("li", 2),
+                                           ("raj", 3), ("ana", 3)]
 
 
 def test_last_url_per_user(spark):
-    got = dict(rows(pc.last_url_per_user(spark, tables(spark, hits=hits(CLICKS8))), "user_name", "url"))
-    assert got == {"Mary": "./home", "Bob": "./fav", "John": "./cart", "James": "prod?id=10"}
+    got = dict(rows(pc.last_url_per_user(spark, tables(spark, hits=hits(VISITS))), "user_name", "url"))
+    assert got == {"ana": "/tea", "raj": "/tea", "li": "/cups"}
 
 
 def test_session_windows_merge_at_exact_gap(spark):
-    got = rows(pw.session_window_count(spark, tables(spark, hits=hits(DISORDERED7))),
+    events = [*VISITS, ("li", "/tea", 4600)]  # 2,000 ms after li's first click
+    got = rows(pw.session_window_count(spark, tables(spark, hits=hits(events))),
                "user_name", "window_start", "window_end", "events")
     assert [(u, ms(s), ms(e), n) for u, s, e, n in got] == [
-        ("Bob", 2000, 5000, 2), ("James", 4000, 6000, 1), ("John", 3000, 7000, 3), ("Mary", 1000, 3000, 1)]
+        ("ana", 1500, 3500, 1), ("ana", 4200, 7100, 2), ("li", 2600, 8400, 3), ("raj", 2500, 5100, 2),
+        ("raj", 6400, 8400, 1)]
 
 
 def test_window_avg_time(spark):
-    got = rows(pw.window_avg_time(spark, tables(spark, hits=hits(CLICKS8))), "user_name", "avg_ms")
-    assert dict(got) == {"Mary": 1000, "Bob": 3000, "John": 4000, "James": 4000}
+    got = rows(pw.window_avg_time(spark, tables(spark, hits=hits(VISITS))), "user_name", "avg_ms")
+    assert dict(got) == {"ana": 3600, "raj": 4000, "li": 4500}
 
 
 def test_window_pv_uv(spark):
-    got = rows(pw.window_pv_uv(spark, tables(spark, hits=hits(CLICKS8))), "window_start", "pv", "uv")
+    got = rows(pw.window_pv_uv(spark, tables(spark, hits=hits(VISITS))), "window_start", "pv", "uv")
     assert [(ms(s), pv, uv) for s, pv, uv in got] == [
-        (-8000, 1, 1), (-6000, 4, 3), (-4000, 8, 4), (-2000, 8, 4), (0, 8, 4), (2000, 7, 3), (4000, 4, 3)]
+        (-8000, 1, 1), (-6000, 4, 3), (-4000, 6, 3), (-2000, 8, 3), (0, 8, 3), (2000, 7, 3), (4000, 4, 3), (6000, 2, 2)]
 
 
 @pytest.mark.parametrize("job", [pw.url_top_n_keyed, pw.url_top_n_all])
 def test_top_two_urls(spark, job):
-    got = rows(job(spark, tables(spark, hits=hits(CLICKS8))), "window_start", "rank", "url", "views")
-    by_start = [(ms(s), r, u, v) for s, r, u, v in got]
-    assert [x for x in by_start if x[0] in (-5000, 0, 5000)] == [
-        (-5000, 1, "./fav", 3), (-5000, 2, "./home", 2), (0, 1, "./fav", 3), (0, 2, "./cart", 2),
-        (5000, 1, "./cart", 1)]
+    got = rows(job(spark, tables(spark, hits=hits(VISITS))), "window_start", "rank", "url", "views")
+    assert [(ms(s), r, u, v) for s, r, u, v in got] == [
+        (-5000, 1, "/mugs", 2), (-5000, 2, "/tea", 2), (0, 1, "/tea", 4), (0, 2, "/mugs", 2),
+        (5000, 1, "/tea", 2), (5000, 2, "/cups", 1)]
 
 
 def test_window_join(spark):
@@ -127,14 +125,13 @@ def test_window_join(spark):
     assert (4, None) in outer and len(outer) == 7
 
 
-def test_interval_join_includes_lower_bound(spark):
-    orders = [(1, "Mary", 5000), (2, "Bob", 5000), (3, "James", 20000), (4, "John", 51000)]
-    clicks = [("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("John", "./fav", 5000),
-              ("James", "prod?id=10", 15000), ("Bob", "./fav", 30000), ("John", "./home", 40000),
-              ("John", "./cart", 30000)]
+def test_interval_join_includes_both_bounds(spark):
+    orders = [(1, "ana", 8000), (2, "raj", 9000), (3, "li", 30_000)]
+    clicks = [("ana", "/tea", 3000), ("ana", "/pots", 2999), ("raj", "/mugs", 19_000), ("raj", "/tea", 19_001),
+              ("li", "/cups", 31_000), ("ana", "/cups", 31_000)]
     got = rows(pj.interval_join(spark, tables(spark, checkouts=orders, hits=hits(clicks))),
                "user_name", "checkout_ms", "event_ms")
-    assert got == [("Bob", 5000, 2000), ("James", 20000, 15000), ("Mary", 5000, 1000)]
+    assert got == [("ana", 8000, 3000), ("li", 30_000, 31_000), ("raj", 9000, 19_000)]
 
 
 def test_reconcile(spark):
@@ -146,9 +143,9 @@ def test_reconcile(spark):
 
 
 def test_bounded_watermark(spark):
-    got = rows(pl.watermark_bounded(spark, tables(spark, hits=hits(DISORDERED7))), "seq", "wm", "is_late")
+    got = rows(pl.watermark_bounded(spark, tables(spark, hits=hits(VISITS))), "seq", "wm", "is_late")
     assert [(w, late) for _, w, late in got] == [
-        (None, False), (-1, False), (999, False), (3999, False), (3999, True), (3999, False), (3999, True)]
+        (None, False), (499, False), (1499, False), (1599, False), (3199, True), (3199, False), (5399, False), (5399, True)]
 
 
 def test_allowed_lateness_and_side_output(spark):
@@ -161,15 +158,15 @@ def test_allowed_lateness_and_side_output(spark):
 
 
 def test_event_time_timers(spark):
-    base = tables(spark, hits=hits([("Mary", "product?=100", 1000), ("Bob", "product?=200", 11000),
-                                    ("John", "product?=300", 11001)]))
+    # ana's timer at 12,500 fires once a click later than that has come; one at 12,500 exactly is too early.
+    base = tables(spark, hits=hits([("ana", "/tea", 2500), ("raj", "/mugs", 12_500), ("li", "/cups", 12_900)]))
     got = rows(pt.event_time_timer(spark, base), "user_name", "timer_ms", "fired_after_seq")
-    assert sorted(got, key=lambda r: r[1]) == [("Mary", 11000, 3), ("Bob", 21000, None), ("John", 21001, None)]
+    assert sorted(got, key=lambda r: r[1]) == [("ana", 12_500, 3), ("raj", 22_500, None), ("li", 22_900, None)]
 
 
 def test_rendered_event(spark):
-    got = rows(pc.click_file_lines(spark, tables(spark, hits=hits(CLICKS4[:1]))), "line")
-    assert got == [("Event{userID='Mary', urls='./home', timestamp=1970-01-01 00:00:01.0}",)]
+    got = rows(pc.click_file_lines(spark, tables(spark, hits=hits(VISITS[:1]))), "line")
+    assert got == [("Event{userID='ana', urls='/tea', timestamp=1970-01-01 00:00:01.5}",)]
 
 
 def test_count_windows(spark):
