@@ -27,8 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten or more documents have.  A document of such lines only stays, with an empty text."""
-    kept = lines.drop_lines(docs, lines.keep_bitmaps(docs, min_docs=10, min_chars=1)).drop("n_dropped")
+    """Drop lines that ten or more documents have, except where each first occurs, so that one copy of every
+    text survives.  A document that loses all its lines stays, with an empty text."""
+    kept = lines.drop_lines(docs, lines.keep_bitmaps(docs, min_docs=10, min_chars=1, keep_first=True)).drop("n_dropped")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -1,0 +1,22 @@
+import corpus_pipeline
+import pytest
+from pyspark.sql import functions as F
+
+
+@pytest.fixture
+def documents(spark):
+    """Documents from (doc_id, text) pairs."""
+    return lambda rows: spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id bigint, text string, n_chars bigint").repartition(3)
+
+
+def test_one_copy_of_a_frequent_text_keeps_its_lines(spark, documents):
+    text = "the first line\nthe second line\nthe third line"
+    rows = [(i, text) for i in range(20, 45)] + [(50, "the second line\nown words")]
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_lines(spark, documents(rows), "").collect()}
+    assert got == {i: ("", 0) for i in range(21, 45)} | {20: (text, len(text)), 50: ("own words", 9)}
+
+
+def test_a_frequent_text_survives_where_its_first_row_is_repeated(spark, documents):
+    rows = [(1, "one line"), (1, "one line"), *((i, "one line") for i in range(2, 14))]
+    got = corpus_pipeline.drop_repeated_lines(spark, documents(rows), "").filter(F.col("text") != "")
+    assert [(r.doc_id, r.text) for r in got.collect()] == [(1, "one line")] * 2

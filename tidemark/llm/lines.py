@@ -83,9 +83,15 @@ def repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep
                 part.docs[i] += sum(n for _, n in elsewhere)
             if any(p < here for p, _ in elsewhere):
                 first[i] = -1
-        dropped = np.repeat(part.docs >= min_docs, np.diff(np.append(part.open, len(part.rows))))
+        size = np.diff(np.append(part.open, len(part.rows)))
+        dropped = np.repeat(part.docs >= min_docs, size)
         if keep_first:
-            dropped[first[first >= 0]] = False
+            kept = np.repeat(first, size)
+            stays = kept >= 0
+            for column in _SORT[2:]:  # rows that repeat both id and text share one bitmap
+                place = part.rows[column].fill_null(-1).to_numpy()
+                stays &= place == place[kept]
+            dropped &= ~stays
         yield from part.rows.select(_SORT[2:]).filter(pa.array(dropped)).to_batches(max_chunksize=1 << 16)
 
     return run_over_batches(placed, drops, "doc_id bigint, text_key bigint, pos int")
@@ -95,7 +101,8 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_f
     """Bitmaps of the lines to keep: ``doc_id, text_key, n_dropped, bitmap``.
 
     A line is dropped where its key has at least ``min_chars`` characters and occurs in at least
-    ``min_docs`` documents; with ``keep_first``, its first occurrence by (document, position) stays.
+    ``min_docs`` documents; with ``keep_first``, its first occurrence by (document, position) stays,
+    in every row that repeats that document's id and text.
     Documents that lose no line have no row.  ``bitmap`` holds one bit per line, first line first,
     packed and compressed with zlib; lines past its end stay.  ``text_key`` is the hash of the text
     and tells apart rows that share a ``doc_id``; such rows, and all rows without an id, count as
