@@ -2,13 +2,17 @@
 
 A classifier over paragraphs (sparse word and word-pair features, multinomial logistic regression)
 names the licence family.  It is trained on statements made from the families' usual names and
-lead-ins, against ordinary paragraphs of the corpus.  Its confidence threshold is set on ordinary
-paragraphs that it was not trained on, below which a paragraph is "unknown".  A family that it names
-counts only if the paragraph also holds most words of one of that family's templates.
+lead-ins and on the paragraphs of their licence texts, whole and in pieces, against ordinary
+paragraphs of the corpus.  Its confidence threshold is set on ordinary paragraphs that it was not
+trained on, below which a paragraph is "unknown".  A family that it names counts only if the
+paragraph also holds most words of one of that family's names or licence paragraphs, or is itself a
+piece of such a paragraph, as in texts with short lines.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
@@ -25,9 +29,47 @@ FAMILIES = {
     "cc": ["cc by 4 0", "cc by sa 4 0", "creative commons attribution 4 0", "creative commons attribution sharealike 4 0"],
     "cc-nc": ["cc by nc 4 0", "cc by nc sa 4 0", "creative commons attribution noncommercial 4 0"],
     "gpl": ["gnu general public license version 3", "gnu general public license version 2", "gpl v3", "gnu public license version 3"],
+    "lgpl": ["gnu lesser general public license version 3", "gnu lesser general public license version 2 1", "gnu library general public license version 2", "lgpl v3"],
+    "agpl": ["gnu affero general public license version 3", "agpl v3"],
     "mit": ["mit license", "mit expat license"],
     "mpl": ["mozilla public license version 2 0", "mozilla public license 2 0"],
 }
+_GNU_GRANT = [
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {1} for more details.",
+    "You should have received a copy of the GNU {1} along with this {0}. If not, see <https://www.gnu.org/licenses/>."]
+_CC_GRANT = ("Subject to the terms and conditions of this Public License, the Licensor hereby grants You a worldwide, royalty-free, non-sublicensable, non-exclusive, "
+             "irrevocable license to exercise the Licensed Rights in the Licensed Material to reproduce and Share the Licensed Material, in whole or in part{0}; "
+             "and produce, reproduce, and Share Adapted Material{1}.")
+# The usual grant and condition paragraphs of each family.
+TEXTS = {
+    "apache": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+        "See the License for the specific language governing permissions and limitations under the License.",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form."],
+    "bsd": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "cc": [_CC_GRANT.format("", "")],
+    "cc-nc": [_CC_GRANT.format(", for NonCommercial purposes only", " for NonCommercial purposes only")],
+    "gpl": [t.format("program", "General Public License") for t in _GNU_GRANT],
+    "lgpl": [t.format("library", "Lesser General Public License") for t in _GNU_GRANT],
+    "agpl": [t.format("program", "Affero General Public License") for t in _GNU_GRANT],
+    "mit": [
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
+}
+# Families whose statements hold all words of another family's, with the words or word pairs that tell them apart.
+VARIANTS = {"lgpl": ("gpl", ["lgpl", "gnu lesser", "lesser general", "gnu library", "library general"]),
+            "agpl": ("gpl", ["agpl", "gnu affero", "affero general"]),
+            "cc-nc": ("cc", ["nc", "noncommercial"])}
 LEAD_INS = ["licensed under {}", "licensed under the {}", "released under the {}", "this work is licensed under {}",
             "this work is licensed under the {}", "this file is distributed under the terms of the {}",
             "you may use this software under the {}", "spdx license identifier {}", "available under the {}", "{}"]
@@ -39,6 +81,48 @@ def paragraph_words(text: Column) -> Column:
     return F.filter(F.split(ascii_lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
 
 
+def _plain_words(text: str) -> list[str]:
+    """The words that :func:`paragraph_words` finds in an ASCII text."""
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def _pieces(words: list[str], length: int = 12) -> list[list[str]]:
+    """The words as a whole, and cut into lines of about ``length`` words."""
+    return [words] + [words[i:i + length] for i in range(0, len(words) - length // 2, length // 2) if len(words) > length]
+
+
+def _pairs(words: list[str]) -> list[str]:
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def _template_share(family: Column, min_pairs: int = 5) -> Column:
+    """The larger of two shares, for the family's best template: that of the template's words which the
+    paragraph (``words, pairs``) holds, and that of the paragraph's word pairs which a licence text holds."""
+    listed = lambda items: F.split(F.lit("|".join(items)), "[|]")
+    by_family = lambda make: F.create_map(*(x for f in FAMILIES for x in (F.lit(f), F.array(*make(f)))))[family]
+    texts = {f: [_plain_words(t) for t in all_texts] for f, all_texts in TEXTS.items()}
+    names = by_family(lambda f: [listed(words) for words in [*map(str.split, FAMILIES[f]), *texts[f]]])
+    bodies = by_family(lambda f: [listed(_pairs(words)) for words in texts[f]])
+    held = F.array_max(F.transform(names, lambda t: F.size(F.array_intersect(t, F.col("words"))) / F.size(F.array_distinct(t))))
+    pairs = F.array_distinct("pairs")
+    inside = F.array_max(F.transform(bodies, lambda t: F.size(F.array_intersect(pairs, t)) / F.size(pairs)))
+    return F.greatest(held, F.when(F.size(pairs) >= min_pairs, inside).otherwise(0.0))
+
+
+def _variant(family: Column) -> Column:
+    """The family, or the one of its group whose distinguishing words the paragraph holds."""
+    holds = lambda marks: F.arrays_overlap(F.array(*map(F.lit, marks)), F.concat("words", "pairs"))
+    bases = {base for base, _ in VARIANTS.values()}
+    out = family
+    for base in sorted(bases):
+        own = {f: marks for f, (b, marks) in VARIANTS.items() if b == base}
+        exact = F.lit(base)
+        for name, marks in own.items():
+            exact = F.when(holds(marks), name).otherwise(exact)
+        out = F.when(family.isin(base, *own), exact).otherwise(out)
+    return out
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id, paragraph, text``: the lines of every text that hold anything, numbered from 0."""
     return docs.select("doc_id", F.posexplode(F.split(whole_text(F.col("text")), "\n")).alias("paragraph", "text")).filter(F.trim("text") != "")
@@ -51,17 +135,21 @@ def _features() -> list:
             VectorAssembler(inputCols=["word_features", "pair_features"], outputCol="features")]
 
 
-def train(spark: SparkSession, ordinary: DataFrame, max_ordinary: int = 2_000) -> tuple[PipelineModel, float]:
+def train(spark: SparkSession, ordinary: DataFrame, max_ordinary: int = 2_000, min_template: float = 0.8) -> tuple[PipelineModel, float]:
     """The classifier and its confidence threshold.
 
     ``ordinary`` (``text``) are paragraphs of the corpus, of which at most ``max_ordinary`` are used:
     half to learn from, half to set the threshold that one in a hundred of them would pass.
-    Paragraphs with a word that begins with "licen" are left out, as they may well be statements.
+    Paragraphs with a word that begins with "licen" and those of licence texts are left out, as they
+    may well be statements.
     """
     names = [UNKNOWN, *sorted(FAMILIES)]
     statements = [(float(names.index(f)), lead.format(name).split()) for f, all_names in FAMILIES.items() for name in all_names for lead in LEAD_INS]
+    statements += [(float(names.index(f)), piece) for f, texts in TEXTS.items() for text in texts for piece in _pieces(_plain_words(text))]
     plain = (ordinary.filter(~F.lower("text").contains("licen")).select(paragraph_words(F.substring("text", 1, 400)).alias("words"), F.xxhash64("text").alias("h"))
-             .filter(F.size("words") > 0).orderBy("h").limit(max_ordinary).checkpoint())
+             .filter(F.size("words") > 0).orderBy("h").limit(max_ordinary))
+    plain = NGram(n=2, inputCol="words", outputCol="pairs").transform(plain)
+    plain = plain.filter(F.greatest(*(_template_share(F.lit(f)) for f in FAMILIES)) < min_template).drop("pairs").checkpoint()
     known = spark.createDataFrame(statements, "label double, words array<string>")
     rows = known.union(plain.filter(F.col("h") % 2 == 0).select(F.lit(0.0), "words"))
     model = Pipeline(stages=[*_features(), LogisticRegression(regParam=1e-3, maxIter=60, family="multinomial")]).fit(rows)
@@ -73,19 +161,19 @@ def train(spark: SparkSession, ordinary: DataFrame, max_ordinary: int = 2_000) -
 def find_licences(docs: DataFrame, min_template: float = 0.8) -> DataFrame:
     """``doc_id, paragraph, family, confidence, template_share, text`` of every licence statement.
 
-    ``template_share`` is the share of a family name's words that the paragraph holds, for the best
-    name; below ``min_template`` the finding is dropped.  Null and empty texts have no paragraphs.
+    ``template_share`` says how much of a name or licence paragraph of the family the paragraph holds,
+    or how much of the paragraph comes from one; below ``min_template`` the finding is dropped.
+    Null and empty texts have no paragraphs.
     """
     spark = docs.sparkSession
     lines = paragraphs(docs)
-    model, threshold = train(spark, lines.select("text"))
+    model, threshold = train(spark, lines.select("text"), min_template=min_template)
     names = [UNKNOWN, *sorted(FAMILIES)]
     found = model.transform(lines.withColumn("words", paragraph_words(F.col("text"))))
     probability = vector_to_array("probability")
     likeliest = found.withColumn("p", probability).withColumn("best", F.array_max(F.slice("p", 2, len(names) - 1)))
     likeliest = likeliest.filter(1 - F.col("p")[0] >= threshold).withColumn(
         "family", F.element_at(F.array(*map(F.lit, names)), F.array_position("p", F.col("best")).cast("int")))
-    templates = F.create_map(*(x for f, all_names in FAMILIES.items() for x in (F.lit(f), F.array(*(F.array(*map(F.lit, n.split())) for n in all_names)))))
-    share = F.array_max(F.transform(templates[F.col("family")], lambda t: F.size(F.array_intersect(t, F.col("words"))) / F.size(F.array_distinct(t))))
-    return (likeliest.withColumn("template_share", share).filter(F.col("template_share") >= min_template)
+    likeliest = likeliest.withColumn("family", _variant(F.col("family")))
+    return (likeliest.withColumn("template_share", _template_share(F.col("family"))).filter(F.col("template_share") >= min_template)
             .select("doc_id", "paragraph", "family", F.col("best").alias("confidence"), "template_share", "text"))
