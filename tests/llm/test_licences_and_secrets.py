@@ -1,6 +1,6 @@
 import random
 
-from tidemark.llm import licences
+from tidemark.llm import licences, secrets
 
 MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software "
        "without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
@@ -27,3 +27,16 @@ def test_licence_texts_and_lesser_licences_are_found(make_docs):
     rows = [(i, _plain(rng, 30)) for i in range(120)] + [(500 + i, f"{_plain(rng, 9)}\n{text}") for i, (_, text) in enumerate(STATEMENTS)]
     got = {(r.doc_id, r.paragraph): r.family for r in licences.find_licences(make_docs(rows)).collect()}
     assert got == {(500 + i, 1): family for i, (family, _) in enumerate(STATEMENTS)}
+
+
+def test_short_and_letters_only_credentials_are_found(make_docs):
+    rng = random.Random(10)
+    digits = lambda k, of="0123456789abcdef": "".join(rng.choice(of) for _ in range(k))
+    # Made-up credentials, mail addresses and numbers.
+    rows = [(i, f"{_plain(rng, 5)} token = \"{digits(40)}\" {_plain(rng, 3)}" if i % 2 else f"{_plain(rng, 5)} bob{digits(2)}.smith@mail7.example.com {digits(16, '0123456789')}")
+            for i in range(80)]
+    own = ["password=hunter2", "password = CorrectHorseBattery", 'DB_PASSWORD: "hunter2"', '{"client_secret":"abcXYZ"}']
+    harmless = ["the secret garden", "a key to the house", "password = None"]
+    rows += [(500 + i, f"walk by {text} river") for i, text in enumerate(own)] + [(600 + i, f"walk by {text} river") for i, text in enumerate(harmless)]
+    got = {r.doc_id for r in secrets.find_secrets(make_docs(rows)).collect()}
+    assert got == {i for i, _ in rows if i < 80 and i % 2 or 500 <= i < 600}

@@ -1,8 +1,9 @@
 """Credentials in texts, with a random forest that removes false findings.
 
-Candidates are long words that mix letters and digits.  The forest judges them by their length, by
-how their characters change between letters, digits and signs, by how much of them is made of words
-of the corpus, by the path they were found under and by the words before them.
+Candidates are long words with digits, and whatever follows a credential's name.  The forest judges
+them by their length, by how their characters change between letters, digits and signs, by how much
+of them is made of words of the corpus, by the path they were found under, by the words before them
+and by whether they are assigned to a name.
 """
 
 from __future__ import annotations
@@ -16,20 +17,26 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.columns import let, whole_text
 
-_NUMBERS = ["length", "digits", "upper", "lower", "signs", "changes", "hex_only", "distinct", "dictionary"]
+_NUMBERS = ["length", "digits", "upper", "lower", "signs", "changes", "hex_only", "distinct", "dictionary", "assigned"]
+_NAME = r"(?:passw(?:or)?d|passphrase|pwd|secret|token|key)s?"
+_AFTER_NAME = _NAME + r"[\"'\])]*\s*[=:>]*$"
 
 
 def candidates(docs: DataFrame, path: str = "source", min_length: int = 12) -> DataFrame:
-    """``doc_id, path, place, candidate, before``: words of ``min_length`` or more characters that mix
-    letters with digits or are digits only; ``place`` is the word's number from 0."""
+    """``doc_id, path, place, candidate, before``: words of ``min_length`` or more characters with a
+    digit, and words of any kind that follow a credential's name; ``place`` is the word's number from
+    0.  ``before`` holds the words before it, with the sign that assigns it, if any."""
     is_long = lambda w: (F.length(w) >= min_length) & w.rlike("[0-9]")
-    near = lambda w: F.filter(F.transform(w, lambda x, i: F.when(is_long(x), F.struct(
-        i.alias("place"), x.alias("word"), F.lower(F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1))).alias("before")))), lambda x: x.isNotNull())
+    before = lambda w, i: F.lower(F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1)))
+    wanted = lambda w, x, i: is_long(x) | x.rlike(f"(?i){_NAME}[\"']?[=:]+.") | before(w, i).rlike(_AFTER_NAME)
+    near = lambda w: F.filter(F.transform(w, lambda x, i: F.when(wanted(w, x, i), F.struct(
+        i.alias("place"), x.alias("word"), before(w, i).alias("before")))), lambda x: x.isNotNull())
     found = docs.select("doc_id", F.coalesce(F.col(path), F.lit("")).alias("path"), F.explode(let(F.split(whole_text(F.col("text")), r"\s+"), near)).alias("c"))
-    named = F.regexp_extract("c.word", r"^[\"'(<]*([A-Za-z_]+)[=:](?=.)", 1)
-    value = F.regexp_replace(F.regexp_replace("c.word", r"^[\"'(<]*(?:[A-Za-z_]+[=:])?[\"'(<]*", ""), r"[\"')>.,;:!?]+$", "")
+    name = rf"(?:[A-Za-z_]+|(?i:[\w.\-]*{_NAME}))[\"']?[=:]"
+    named = F.regexp_extract("c.word", rf"^[\"'(<{{]*({name})(?=.)", 1)
+    value = F.regexp_replace(F.regexp_replace("c.word", rf"^[\"'(<{{]*(?:{name}(?=.))?[\"'(<]*", ""), r"[\"')>.,;:!?]+$", "")
     return (found.select("doc_id", "path", "c.place", value.alias("candidate"), F.trim(F.concat_ws(" ", "c.before", F.lower(named))).alias("before"))
-            .filter((F.length("candidate") >= min_length) & F.col("candidate").rlike("[0-9]")))
+            .filter(is_long(F.col("candidate")) | F.col("before").rlike(_AFTER_NAME) & ~F.col("candidate").rlike(r"^[=:>\-]*$")))
 
 
 def _share(column: str, kind: str) -> Column:
@@ -47,7 +54,8 @@ def with_features(found: DataFrame, dictionary: DataFrame) -> DataFrame:
             .withColumn("hex_only", F.col("candidate").rlike("^[0-9a-f]+$").cast("double"))
             .withColumn("distinct", F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"))
             .withColumn("dictionary", F.coalesce("covered", F.lit(0)) / F.length("candidate"))
-            .withColumn("word_before", F.regexp_extract("before", r"([^\s=:]*)[\s=:]*$", 1)).drop("covered"))
+            .withColumn("assigned", F.col("before").rlike("[=:]>?$").cast("double"))
+            .withColumn("word_before", F.regexp_extract("before", r"([^\s=:\"'>]*)[\s=:\"'>]*$", 1)).drop("covered"))
 
 
 def corpus_words(docs: DataFrame, found: DataFrame, min_count: int = 5) -> DataFrame:
@@ -60,11 +68,14 @@ def corpus_words(docs: DataFrame, found: DataFrame, min_count: int = 5) -> DataF
 
 def label_by_format(found: DataFrame) -> DataFrame:
     """Label findings whose format settles the matter: 1 for keys with a provider's fixed prefix and for
-    values that are assigned to a credential's name, 0 for mail addresses, links, dates, host numbers
-    and plain numbers.  The others stay unlabelled (null)."""
+    values that are assigned to a credential's name, 0 for mail addresses, links, dates, host numbers,
+    plain numbers, variables and calls, and for plain words that merely follow such a name.  The others
+    stay unlabelled (null)."""
     word, before = F.col("candidate"), F.col("before")
-    harmless = word.rlike(r"@|^https?:|://") | word.rlike(r"^[0-9.,:/+\-]+$")
-    secret = word.rlike(r"^(AKIA|ASIA)[A-Z2-7]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abpr]-") | before.rlike(r"(password|passwd|secret|token|api_?key)\s*[=:]?$")
+    assigned = before.rlike(r"(passw(or)?d|passphrase|pwd|secret|token|(api|access|private|secret)[_\-]?key)[\"'\])]*\s*[=:]>?$")
+    harmless = (word.rlike(r"@|^https?:|://") | word.rlike(r"^[0-9.,:/+\-]+$") & ~assigned | word.rlike(r"^[${]|\(|(?i)^(none|null|true|false|str|string)$")
+                | ~before.rlike("[=:]>?$") & word.rlike(r"^\p{L}?[\p{Ll}'’\-]*$"))
+    secret = word.rlike(r"^(AKIA|ASIA)[A-Z2-7]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abpr]-") | assigned
     return found.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0))
 
 
@@ -76,7 +87,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
     all of one kind there is nothing to learn, and every candidate is kept with score null.  Secrets
     are returned as digests, so that the result can be shared.
     """
-    found = candidates(docs, path)
+    found = candidates(docs, path).checkpoint()  # three steps below read them
     dictionary = corpus_words(docs, found).checkpoint()
     ready = with_features(found, dictionary).checkpoint()
     known = label_by_format(ready) if labelled is None else with_features(labelled, dictionary)
