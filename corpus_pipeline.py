@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, decontaminate, lines, near_copies, toxicity
@@ -18,12 +18,27 @@ from tidemark.llm.jobs import RANK_FILE
 from tidemark.session import checkpoint_root
 
 
+def _row_key() -> Column:
+    """A hash of id and text, which tells apart rows that share an id or have none."""
+    return F.xxhash64("doc_id", whole_text(F.col("text")))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with the row's key as its id."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
+def _joined(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The documents whose row key is (``left_semi``) or is not (``left_anti``) a ``doc_id`` of ``keys``."""
+    return docs.withColumn("row_key", _row_key()).join(keys.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", how)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose toxicity reaches 0.7, as learnt from the labelled documents of the folder."""
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     model = toxicity.fit(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
-    rejected = toxicity.score_texts(docs, model).filter("score >= 0.7").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rejected = toxicity.score_texts(_by_row(docs), model).filter("score >= 0.7")
+    return _joined(docs, rejected, "left_anti").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,17 +49,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_copies.near_copy_groups(docs, percent=80, shingle=5)
-    copies = groups.filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and one of rows that repeat id and text."""
+    groups = near_copies.near_copy_groups(_by_row(docs), percent=80, shingle=5).select("doc_id", "component_id").distinct()
+    ids = docs.select(_row_key().alias("row_key"), F.col("doc_id").alias("id")).distinct()
+    members = groups.join(ids, groups["doc_id"] == ids["row_key"])
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first"))
+    kept = _joined(docs, first.select(F.col("first.row_key").alias("doc_id")), "left_semi")
+    return kept.dropDuplicates(["row_key", "doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = decontaminate.contamination(docs, read_table(spark, folder, "benchmark"), window=10)
-    leaks = found.filter("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    found = decontaminate.contamination(_by_row(docs), read_table(spark, folder, "benchmark"), window=10)
+    return _joined(docs, found.filter("n_hit > 0"), "left_anti").select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
