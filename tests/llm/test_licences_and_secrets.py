@@ -40,3 +40,15 @@ def test_short_and_letters_only_credentials_are_found(make_docs):
     rows += [(500 + i, f"walk by {text} river") for i, text in enumerate(own)] + [(600 + i, f"walk by {text} river") for i, text in enumerate(harmless)]
     got = {r.doc_id for r in secrets.find_secrets(make_docs(rows)).collect()}
     assert got == {i for i, _ in rows if i < 80 and i % 2 or 500 <= i < 600}
+
+
+def test_learning_sample_and_threshold_cover_all_paragraphs(spark):
+    long = "river " * 100 + "end"
+    texts = ["one frequent line"] * 3000 + [f"{long} {i}" for i in range(40)]
+    chosen, share, left = licences.learning_sample(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = chosen.collect()
+    assert share == 0.5 and 5 < len(rows) < 36 and left == len(texts) - sum(r.copies for r in rows)
+    assert len({tuple(r.words) for r in rows}) == len(rows) and max(len(r.words) for r in rows) == 102
+    likely = spark.createDataFrame([(0.5 + i / 1000,) for i in range(101)], "sure double")
+    assert licences.confidence_threshold(likely, 20_000) == 0.5
+    assert abs(licences.confidence_threshold(likely, 5_000) - 0.55) < 0.002

@@ -2,8 +2,8 @@
 
 A classifier over paragraphs (sparse word and word-pair features, multinomial logistic regression)
 names the licence family.  It is trained on statements made from the families' usual names and
-lead-ins and on the paragraphs of their licence texts, whole and in pieces, against ordinary
-paragraphs of the corpus.  Its confidence threshold is set on ordinary paragraphs that it was not
+lead-ins and on the paragraphs of their licence texts, whole and in pieces, against a sample of
+different ordinary paragraphs.  Its confidence threshold is set on all ordinary paragraphs that it was not
 trained on, below which a paragraph is "unknown".  A family that it names counts only if the
 paragraph also holds most words of one of that family's names or licence paragraphs, or is itself a
 piece of such a paragraph, as in texts with short lines.
@@ -135,27 +135,41 @@ def _features() -> list:
             VectorAssembler(inputCols=["word_features", "pair_features"], outputCol="features")]
 
 
-def train(spark: SparkSession, ordinary: DataFrame, max_ordinary: int = 2_000, min_template: float = 0.8) -> tuple[PipelineModel, float]:
-    """The classifier and its confidence threshold.
+def _is_ordinary(text: Column) -> Column:
+    """Whether a paragraph has no word with "licen", which would make it a likely statement."""
+    return ~F.lower(text).contains("licen")
 
-    ``ordinary`` (``text``) are paragraphs of the corpus, of which at most ``max_ordinary`` are used:
-    half to learn from, half to set the threshold that one in a hundred of them would pass.
-    Paragraphs with a word that begins with "licen" and those of licence texts are left out, as they
-    may well be statements.
-    """
+
+def _is_learnt(text: Column, share: float) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20))
+
+
+def learning_sample(ordinary: DataFrame, max_ordinary: int = 1_000) -> tuple[DataFrame, float, int]:
+    """About ``max_ordinary`` different paragraphs (``words, copies``), at most half of them all, with the
+    share of hashes that chose them and the number of paragraphs that they leave."""
+    total, different = ordinary.agg(F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64("text"))).first()
+    share = min(0.5, max_ordinary / max(different, 1))
+    chosen = ordinary.filter(_is_learnt(F.col("text"), share)).groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
+    chosen = chosen.select(paragraph_words(F.col("text")).alias("words"), "copies").checkpoint()
+    return chosen, share, total - (chosen.agg(F.sum("copies")).first()[0] or 0)
+
+
+def train(spark: SparkSession, ordinary: DataFrame, min_template: float = 0.8) -> PipelineModel:
+    """The classifier, from the known statements and ``ordinary`` paragraphs (``words``) without licence texts."""
     names = [UNKNOWN, *sorted(FAMILIES)]
     statements = [(float(names.index(f)), lead.format(name).split()) for f, all_names in FAMILIES.items() for name in all_names for lead in LEAD_INS]
     statements += [(float(names.index(f)), piece) for f, texts in TEXTS.items() for text in texts for piece in _pieces(_plain_words(text))]
-    plain = (ordinary.filter(~F.lower("text").contains("licen")).select(paragraph_words(F.substring("text", 1, 400)).alias("words"), F.xxhash64("text").alias("h"))
-             .filter(F.size("words") > 0).orderBy("h").limit(max_ordinary))
-    plain = NGram(n=2, inputCol="words", outputCol="pairs").transform(plain)
-    plain = plain.filter(F.greatest(*(_template_share(F.lit(f)) for f in FAMILIES)) < min_template).drop("pairs").checkpoint()
-    known = spark.createDataFrame(statements, "label double, words array<string>")
-    rows = known.union(plain.filter(F.col("h") % 2 == 0).select(F.lit(0.0), "words"))
-    model = Pipeline(stages=[*_features(), LogisticRegression(regParam=1e-3, maxIter=60, family="multinomial")]).fit(rows)
-    rest = model.transform(plain.filter(F.col("h") % 2 != 0)).select((1 - vector_to_array("probability")[0]).alias("p"))
-    passed = rest.agg(F.percentile_approx("p", 0.99, 10_000)).first()[0]
-    return model, max(0.5, passed or 0.0)
+    plain = NGram(n=2, inputCol="words", outputCol="pairs").transform(ordinary.filter(F.size("words") > 0))
+    plain = plain.filter(F.greatest(*(_template_share(F.lit(f)) for f in FAMILIES)) < min_template)
+    rows = spark.createDataFrame(statements, "label double, words array<string>").union(plain.select(F.lit(0.0), "words")).checkpoint()
+    return Pipeline(stages=[*_features(), LogisticRegression(regParam=1e-3, maxIter=60, family="multinomial")]).fit(rows)
+
+
+def confidence_threshold(likely: DataFrame, total: int) -> float:
+    """The confidence that one in a hundred of ``total`` paragraphs passes, and 0.5 at least; ``likely``
+    (``sure``) holds those of them that reach 0.5."""
+    count, allowed = likely.count(), total / 100
+    return 0.5 if count <= allowed else likely.agg(F.percentile("sure", F.lit(1 - allowed / count))).first()[0]
 
 
 def find_licences(docs: DataFrame, min_template: float = 0.8) -> DataFrame:
@@ -167,13 +181,14 @@ def find_licences(docs: DataFrame, min_template: float = 0.8) -> DataFrame:
     """
     spark = docs.sparkSession
     lines = paragraphs(docs)
-    model, threshold = train(spark, lines.select("text"), min_template=min_template)
+    chosen, share, total = learning_sample(lines.filter(_is_ordinary(F.col("text"))).select("text"))
+    model = train(spark, chosen.select("words"), min_template)
     names = [UNKNOWN, *sorted(FAMILIES)]
-    found = model.transform(lines.withColumn("words", paragraph_words(F.col("text"))))
-    probability = vector_to_array("probability")
-    likeliest = found.withColumn("p", probability).withColumn("best", F.array_max(F.slice("p", 2, len(names) - 1)))
-    likeliest = likeliest.filter(1 - F.col("p")[0] >= threshold).withColumn(
-        "family", F.element_at(F.array(*map(F.lit, names)), F.array_position("p", F.col("best")).cast("int")))
-    likeliest = likeliest.withColumn("family", _variant(F.col("family")))
-    return (likeliest.withColumn("template_share", _template_share(F.col("family"))).filter(F.col("template_share") >= min_template)
-            .select("doc_id", "paragraph", "family", F.col("best").alias("confidence"), "template_share", "text"))
+    found = model.transform(lines.withColumn("words", paragraph_words(F.col("text")))).withColumn("p", vector_to_array("probability"))
+    likely = found.withColumn("sure", 1 - F.col("p")[0]).filter("sure >= 0.5").withColumn("confidence", F.array_max(F.slice("p", 2, len(names) - 1)))
+    likely = likely.withColumn("family", _variant(F.element_at(F.array(*map(F.lit, names)), F.array_position("p", F.col("confidence")).cast("int"))))
+    likely = likely.withColumn("template_share", _template_share(F.col("family"))).select(
+        "doc_id", "paragraph", "family", "confidence", "template_share", "text", "sure").checkpoint()
+    held = F.col("template_share") >= min_template
+    threshold = confidence_threshold(likely.filter(~held & _is_ordinary(F.col("text")) & ~_is_learnt(F.col("text"), share)), total)
+    return likely.filter(held & (F.col("sure") >= threshold)).drop("sure")
