@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    bpe, decontaminate, fingerprints, language_model, licences, lines, near_copies as near_copy, secrets, toxicity, warc,
+    alignment, bpe, decontaminate, fingerprints, language_model, licences, lines, near_copies as near_copy, pivots, secrets, toxicity, warc, whitening,
 )
 from tidemark.llm.columns import read_table, whole_text
 from tidemark.session import checkpoint_root
@@ -104,3 +104,26 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every credential in the documents, as a digest with its place."""
     checkpoint_root(spark)
     return secrets.find_secrets(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding and main component, of which there are 16 at most: the whitened value, the component's
+    share of the variance, and how far the embedding lies from the mean."""
+    rows, _ = whitening.on_grid(read_table(spark, folder, "embeddings"), "embedding", steps=64)
+    model = whitening.fit(rows, components=16)
+    explained = F.element_at(F.array(*(F.lit(float(e / model.trace)) for e in model.values)), F.col("component")) if len(model.values) else F.lit(None).cast("double")
+    return whitening.whiten(rows, model).select(
+        "vec_id", "component", F.lit(model.count).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: how many others of its label are nearly the same, and whether it is the one kept of its group."""
+    found = pivots.near_duplicates(read_table(spark, folder, "embeddings"), cosine=0.98)
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how the tokens of two vocabularies align in its text, and how usual these links are in the corpus."""
+    vocabulary = lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return alignment.link_counts(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
