@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import run_over_batches, shuffles_freed
+from tidemark.llm.steps import Steps
 from tidemark.llm.words import WHITESPACE, join_hashes, split_words
 from tidemark.session import checkpoint_root
 
@@ -163,10 +164,9 @@ def _unions(members: DataFrame) -> DataFrame:
                 yield (batch.drop_columns(["sets"]).append_column("own", pa.array([own] * len(hashes), pa.bool_()))
                        .append_column("hashes", pa.array(hashes, pa.binary())))
 
-    parts = members.groupBy("group", "part").agg(F.min("node").alias("member"), F.count(F.lit(1)).alias("members"), F.min("least").alias("least"),
-                                                 F.max("least").alias("most"), F.collect_list("hashes").alias("sets"))
-    united = run_over_batches(parts, unite, "group bigint, part bigint, member bigint, members bigint, least bigint, most bigint, own boolean, hashes binary")
-    return united.filter("members > 1 or not own").withColumn("node", F.xxhash64("group", "part", "own"))
+    parts = members.groupBy("group", "part").agg(F.min("least").alias("least"), F.max("least").alias("most"), F.collect_list("hashes").alias("sets"))
+    united = run_over_batches(parts, unite, "group bigint, part bigint, least bigint, most bigint, own boolean, hashes binary")
+    return united.withColumn("node", F.xxhash64("group", "part", "own"))
 
 
 def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
@@ -202,10 +202,13 @@ def _marks_and_roots(docs: DataFrame, percent: int, shingle: int) -> tuple[DataF
                  pa.ListArray.from_arrays(ends, np.concatenate(listed) if listed else np.zeros(0, np.int64))],
                 names=["doc_id", "node", "n", "listed"])
 
-    marks = run_over_batches(docs, summarise, "doc_id bigint, node bigint, n bigint, listed array<bigint>").checkpoint()
-    nodes = marks.filter("n > 0")
-    lists = nodes.groupBy("node").agg(F.first("n").alias("n"), F.first("listed").alias("listed")).select("node", "n", F.explode("listed").alias("hash"))
-    shared = lists.withColumn("nodes", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter("nodes > 1").checkpoint()
+    steps = Steps(docs.sparkSession)
+    listing = steps.keep(run_over_batches(docs, summarise, "doc_id bigint, node bigint, n bigint, listed array<bigint>"))
+    lists = (listing.filter("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("listed").alias("listed"))
+             .select("node", "n", F.explode("listed").alias("hash")))
+    shared = steps.keep(lists.withColumn("nodes", F.count(F.lit(1)).over(Window.partitionBy("hash"))).filter("nodes > 1"))
+    marks = steps.keep(listing.select("doc_id", "node", "n"))
+    steps.drop(listing)
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,17 +216,17 @@ def _marks_and_roots(docs: DataFrame, percent: int, shingle: int) -> tuple[DataF
             yield pa.RecordBatch.from_arrays([pa.array([_set_key(s) for s in sets], pa.int64()),
                                               pa.array([(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets], pa.binary())], names=["node", "hashes"])
 
-    wanted = shared.select("node").distinct()
-    sources = docs.join(marks.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = (run_over_batches(sources, whole_sets, "node bigint, hashes binary").dropDuplicates(["node"])
-            .withColumn("least", (F.octet_length("hashes") / 4).cast("long")).checkpoint())
+    sets = run_over_batches(docs, whole_sets, "node bigint, hashes binary").groupBy("node").agg(F.first("hashes").alias("hashes"))
+    sets = sets.join(shared.select("node").distinct(), "node", "left_semi").withColumn("least", (F.octet_length("hashes") / 4).cast("long"))
+    sets = steps.keep(sets, by="node")
 
-    links = _overlapping(_neighbours(shared.withColumn("group", F.col("node")), ["n", "node"], percent), sets, sets, percent).checkpoint()
+    links = steps.keep(_overlapping(_neighbours(shared.withColumn("group", F.col("node")), ["n", "node"], percent), sets, sets, percent))
     placed = _placed(shared, components(links))
     mixed = placed.withColumn("turn", F.xxhash64("hash", "node"))
-    links = links.union(_overlapping(_neighbours(mixed, ["turn"], percent), sets, sets, percent)).checkpoint()
-    roots = components(links)
-    return marks, components(links.union(_links_across(shared, sets, roots, percent)))
+    links = links.union(steps.keep(_overlapping(_neighbours(mixed, ["turn"], percent), sets, sets, percent)))
+    across = steps.keep(_links_across(steps, shared, sets, components(links), percent))
+    steps.drop(sets, shared)
+    return marks, components(links.union(across))
 
 
 def _placed(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -243,25 +246,30 @@ def _matrix_groups(shared: DataFrame, sets: DataFrame, roots: DataFrame) -> Data
             .withColumn("group", F.when(F.col("linked"), F.col("base")).otherwise(F.xxhash64("base", "part"))).drop("base", "parts"))
 
 
-def _links_across(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _links_across(steps: Steps, shared: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links that join all bodies with similar members; sets of the smaller group query the larger one."""
-    groups = _matrix_groups(shared, sets, roots).checkpoint()
-    unions = _unions(sets.select("node", "hashes").join(groups, "node")).checkpoint()
+    groups = steps.keep(_matrix_groups(shared, sets, roots))
+    parts = groups.groupBy("group", "part").agg(F.min("node").alias("member"), F.count(F.lit(1)).alias("members"), F.min("least").alias("least"), F.max("least").alias("most"))
+    parts = steps.keep(parts)
+    unions = steps.keep(_unions(sets.select("node", "hashes").join(groups.join(parts.filter("members > 1").select("group", "part"), ["group", "part"], "left_semi"), "node")))
 
     ranked = shared.join(groups, "node").select("hash", "node", "n", "linked", F.struct("size", "group").alias("rank"))
     matrix = ranked.select("hash", F.col("rank").alias("other")).distinct()
     own = F.col("rank") == F.col("other")
-    queries = (ranked.join(matrix, "hash").filter((F.col("rank") < F.col("other")) | (own & ~F.col("linked")))
-               .select(F.col("node").alias("a"), "n", F.col("other.group").alias("group"), own.alias("own")).distinct())
-    bounded = (queries.join(unions.select("group", "own", F.col("node").alias("b"), "least", "most"), ["group", "own"])
-               .filter((100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))).select("a", "b"))
-    passed = _overlapping(bounded, sets, unions, percent).join(unions.drop("hashes").withColumnRenamed("node", "b"), "b").checkpoint()
+    queries = steps.keep(ranked.join(matrix, "hash").filter((F.col("rank") < F.col("other")) | (own & ~F.col("linked")))
+                         .select(F.col("node").alias("a"), "n", F.col("other.group").alias("group"), own.alias("own")).distinct())
+    fits = (100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))
+    alone = queries.join(parts.filter("members = 1"), "group").filter(fits).filter("a != member").select("a", F.col("member").alias("b"))
+    bounded = queries.join(unions.select("group", "own", F.col("node").alias("b"), "least", "most"), ["group", "own"]).filter(fits).select("a", "b")
+    passed = steps.keep(_overlapping(bounded, sets, unions, percent).join(unions.select(F.col("node").alias("b"), "group", "part", "own"), "b"))
+    steps.drop(unions)
 
     inside = groups.select("group", "part", F.col("node").alias("b"), F.col("body").alias("body_b"))
-    pairs = (passed.filter("members > 1").select("a", "group", "part", "own").join(inside, ["group", "part"]).filter("not own or a < b")
+    pairs = (passed.select("a", "group", "part", "own").join(inside, ["group", "part"]).filter("not own or a < b")
              .join(groups.select(F.col("node").alias("a"), F.col("body").alias("body_a")), "a"))
     early = F.pmod(F.xxhash64("b"), F.lit(8)) == 0
-    first = _overlapping(pairs.filter(early).select("a", "b"), sets, sets, percent).checkpoint()
+    first = steps.keep(_overlapping(pairs.filter(early).select("a", "b").union(alone), sets, sets, percent))
+    steps.drop(queries)
     settled = first.join(pairs.filter(early), ["a", "b"]).select("body_a", "body_b").distinct()
     rest = pairs.filter(~early).join(settled, ["body_a", "body_b"], "left_anti").select("a", "b")
-    return passed.filter("members = 1").select("a", F.col("member").alias("b")).union(first).union(_overlapping(rest, sets, sets, percent))
+    return first.union(_overlapping(rest, sets, sets, percent))
