@@ -30,6 +30,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def hash_share(share: float, *columns: str) -> Column:
+    """Whether a row is among about ``share`` of all rows, chosen by a hash of ``columns``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) < min(1 << 30, int(share * (1 << 30)))
+
+
 def merge_neighbours(values: Column, length: int, merge: Callable[[Column, Column], Column]) -> Column:
     """``merge`` over each run of ``length`` consecutive values, in about log2(length) passes.
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import run_over_batches, shuffles_freed
+from tidemark.llm.columns import hash_share, run_over_batches, shuffles_freed
 from tidemark.llm.near_copies import components
 from tidemark.llm.vectors import is_finite, matrix, of_common_length
 from tidemark.session import checkpoint_root
@@ -48,8 +48,7 @@ def choose_pivots(nodes: DataFrame, length: int, count: int, total: int, nearest
     They come from about ``4 * count`` vectors, chosen by a hash.  A large group of near copies gives one
     pivot.  Pivots that are near to few of these vectors come first.
     """
-    share = min(1.0, 4 * count / max(total, 1))
-    sample = nodes.filter(F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30))).select("node", "vector").orderBy("node").collect()
+    sample = nodes.filter(hash_share(4 * count / max(total, 1), "node")).select("node", "vector").orderBy("node").collect()
     directions = np.random.default_rng(seed).normal(size=(count, length))
     candidates = _unit(np.concatenate([np.array([r.vector for r in sample], float).reshape(-1, length), directions]))
     chosen = np.zeros((0, length))

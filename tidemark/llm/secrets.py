@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import let, whole_text
+from tidemark.llm.columns import hash_share, let, whole_text
 
 _NUMBERS = ["length", "digits", "upper", "lower", "signs", "changes", "hex_only", "distinct", "dictionary", "assigned"]
 _NAME = r"(?:passw(?:or)?d|passphrase|pwd|secret|token|key)s?"
@@ -83,7 +83,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
     """``doc_id, place, candidate_sha256, kind_before, path, score`` of every finding that the forest keeps.
 
     ``labelled`` holds reviewed findings (``candidate, path, before, label``); without it, those of
-    :func:`label_by_format` are used.  At most ``max_labelled`` are learnt from, chosen by a hash.  If they are
+    :func:`label_by_format` are used.  About ``max_labelled`` are learnt from, chosen by a hash.  If they are
     all of one kind there is nothing to learn, and every candidate is kept with score null.  Secrets
     are returned as digests, so that the result can be shared.
     """
@@ -91,7 +91,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
     dictionary = corpus_words(docs, found).checkpoint()
     ready = with_features(found, dictionary).checkpoint()
     known = label_by_format(ready) if labelled is None else with_features(labelled, dictionary)
-    known = known.filter("label is not null").orderBy(F.xxhash64("candidate", "before")).limit(max_labelled).checkpoint()
+    known = known.filter("label is not null")
+    known = known.filter(hash_share(max_labelled / max(known.count(), 1), *known.columns)).checkpoint()
     result = lambda rows, score: rows.select("doc_id", "place", F.sha2("candidate", 256).alias("candidate_sha256"), F.col("word_before").alias("kind_before"), "path", score.alias("score"))
     if known.select("label").distinct().count() < 2:
         return result(ready, F.lit(None).cast("double"))

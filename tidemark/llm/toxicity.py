@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import run_over_batches, small_batches
+from tidemark.llm.columns import hash_share, run_over_batches, small_batches
 from tidemark.llm.words import PUNCTUATION, Words, split_words
 
 _ENDS = np.zeros(256, np.int32)
@@ -76,11 +76,11 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 2_000
 
     All labelled documents are counted to choose the words: the ``max_words`` with the clearest
     difference between toxic and clean documents, each in at least ``min_toxic_documents`` toxic
-    ones.  The weights are fitted on at most ``max_documents`` documents, picked by a hash of their
-    text, of which only the sentences' chosen words reach this process.  Without labels of both
+    ones.  The weights are fitted on about ``max_documents`` documents, those whose hash of id and text
+    is low enough, of which only the sentences' chosen words reach this process.  Without labels of both
     kinds the model scores every text by the share of toxic documents.
     """
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("toxic is not null")
+    labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).filter("toxic is not null")
     total = labelled.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     share = (total.toxic + 0.5) / (total.n + 1)
     clean_total = max(total.n - total.toxic, 1)
@@ -106,7 +106,7 @@ def fit(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 2_000
                         "toxic": pa.array([batch.column("toxic")[words.first_row + i].as_py()], pa.int32()), "sentences": pa.array([count], pa.int32()),
                         "sentence": pa.array([pairs[0].tolist()], pa.list_(pa.int32())), "word": pa.array([pairs[1].tolist()], pa.list_(pa.int32()))})
 
-    sample = labelled.orderBy(F.xxhash64("text")).limit(max_documents) if total.n > max_documents else labelled
+    sample = labelled.filter(hash_share(max_documents / max(total.n, 1), "doc_id", "text"))
     rows = run_over_batches(sample, work, "toxic int, sentences int, sentence array<int>, word array<int>").collect()
     toxic = np.array([r.toxic for r in rows], float)
     sizes = np.array([r.sentences for r in rows])
