@@ -17,6 +17,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -105,7 +106,7 @@ class PieceTokenizer:
 
 
 def _tokens(ids: list[list[int]], lengths: np.ndarray) -> Tokens:
-    flat = np.fromiter((i for own in ids for i in own), np.int64, sum(map(len, ids)))
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
     size = lengths[flat]
     return Tokens(np.repeat(np.arange(len(ids)), [len(own) for own in ids]), np.cumsum(size) - size, flat)
 
