@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import window_floor
 from tidemark.operators.scan import Agg, running
 
+LONG_MIN, LONG_MAX = -(1 << 63), (1 << 63) - 1
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
 
@@ -35,10 +35,16 @@ def max_before(df: DataFrame, value: Column, order: str = "seq", out: str = "max
 
 
 def bounded_watermark(df: DataFrame, delay: int, ms: str = "event_ms", order: str = "seq",
-                      rows_per_bucket: int | None = None) -> DataFrame:
-    """Add ``wm`` (bounded out-of-orderness ``delay``) and ``is_late`` (``ms <= wm``)."""
+                      rows_per_bucket: int | None = None, earlier: int | None = None) -> DataFrame:
+    """Add ``wm`` (bounded out-of-orderness ``delay``) and ``is_late`` (``ms <= wm``).
+
+    ``earlier`` is the largest ``ms`` of rows that came before those of ``df``.  A watermark below the
+    smallest long stays there.
+    """
     out = max_before(df, F.col(ms), order, "_mb", rows_per_bucket)
-    out = out.withColumn("wm", F.col("_mb") - F.lit(delay + 1)).drop("_mb")
+    if earlier is not None:
+        out = out.withColumn("_mb", F.greatest("_mb", F.lit(earlier).cast("long")))
+    out = out.withColumn("wm", F.when(F.col("_mb") < F.lit(LONG_MIN + delay + 1), LONG_MIN).otherwise(F.col("_mb") - F.lit(delay + 1))).drop("_mb")
     return out.withColumn("is_late", F.coalesce(F.col(ms) <= F.col("wm"), F.lit(False)))
 
 
@@ -74,13 +80,23 @@ def out_of_order(df: DataFrame, ms: str = "event_ms", order: str = "seq",
     return out.filter(F.col("max_before") > F.col(ms))
 
 
+def window_close(ms: Column, size: int) -> Column:
+    """The last time (epoch ms) of the tumbling window holding ``ms``, or the largest long if that is earlier."""
+    rest = F.lit(size - 1) - F.pmod(ms, F.lit(size))
+    return F.when(ms > F.lit(LONG_MAX) - rest, LONG_MAX).otherwise(ms + rest)
+
+
 def classify(df: DataFrame, size: int, lateness: int, ms: str = "event_ms", wm: str = "wm",
              start: str = "_w_start") -> DataFrame:
-    """Add the tumbling window start and ``lateness_class`` (on_time, late or dropped)."""
-    out = df.withColumn(start, window_floor(F.col(ms), size))
-    close = F.col(start) + F.lit(size - 1)
+    """Add the tumbling window start and ``lateness_class`` (on_time, late or dropped).
+
+    Every long is taken; a window that starts below the smallest long gets that as its start.
+    """
+    rest = F.pmod(F.col(ms), F.lit(size))
+    out = df.withColumn(start, F.when(F.col(ms) < F.lit(LONG_MIN) + rest, LONG_MIN).otherwise(F.col(ms) - rest))
+    close = window_close(F.col(ms), size)
     cls = (F.when(F.col(wm).isNull() | (F.col(wm) < close), F.lit(ON_TIME))
-           .when(F.col(wm) < close + F.lit(lateness), F.lit(LATE))
+           .when((close > LONG_MAX - lateness) | (F.col(wm) < close + F.lit(lateness)), F.lit(LATE))
            .otherwise(F.lit(DROPPED)))
     return out.withColumn("lateness_class", cls)
 

@@ -36,7 +36,7 @@ def assign_windows(df: DataFrame, ms: str, size: int, slide: int | None = None,
 def window_bounds(size: int, start: str = WSTART) -> list[Column]:
     """``window_start`` and ``window_end`` as timestamps from a start in epoch ms."""
     return [ms_to_ts(F.col(start)).alias("window_start"),
-            ms_to_ts(F.col(start) + F.lit(size)).alias("window_end")]
+            ms_to_ts(F.try_add(F.col(start), F.lit(size))).alias("window_end")]
 
 
 def window_count(df: DataFrame, keys: Sequence[str], size: int, slide: int | None = None,

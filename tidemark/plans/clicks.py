@@ -61,10 +61,14 @@ def process_emit(spark: SparkSession, base: str, user: str = PROBE_USER) -> Data
     return df.select("seq", F.explode(items).alias("_e")).select("seq", "_e.pos", "_e.text")
 
 
-def split_stream(spark: SparkSession, base: str, user: str = PROBE_USER, page: str = "/checkout") -> DataFrame:
+def split_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Every click with its route."""
+    return routed(_hits(spark, base, "seq", "user_name", "url", "event_ms"))
+
+
+def routed(clicks: DataFrame, user: str = PROBE_USER, page: str = "/checkout") -> DataFrame:
     """Route clicks: the monitor user to 'probe', checkout page views to 'checkout' (no time), else 'main'."""
-    df = _hits(spark, base, "seq", "user_name", "url", "event_ms")
-    return tr.route(df, [
+    return tr.route(clicks.select("seq", "user_name", "url", "event_ms"), [
         ("probe", F.col("user_name") == F.lit(user), ["user_name", "url", "event_ms"]),
         ("checkout", F.col("url") == F.lit(page), ["user_name", "url"]),
     ], ["user_name", "url", "event_ms"]).select("seq", "route", "user_name", "url", "event_ms")

@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.streaming import jobs
+from tidemark.operators.ranking import top_n_per_group
+from tidemark.operators.windows import WSTART, window_bounds
+from tidemark.plans.clicks import routed
+from tidemark.sources.lines import rejected_lines
+from tidemark.streaming import jobs, steps
+from tidemark.streaming.ledger import run_steps
+
+DAY = 86_400_000
 
 
 def _clicks(spark: SparkSession, base: str) -> DataFrame:
@@ -46,11 +53,68 @@ def click_topic_ingest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/events").select("line_id", "user_name", "url", "event_ms", "ts")
 
 
-def url_top_n_streamed(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
-    """The top URLs of each sliding window as emitted by the stream once the window closes."""
-    out, ck = jobs.scratch_dirs(spark, "top-n")
-    jobs.run_to_table(jobs.url_view_counts(_clicks(spark, base)), out, ck, batch_fn=jobs.top_n_writer(out, n))
-    return spark.read.parquet(out).drop("batch")
+def _place(spark: SparkSession, name: str) -> str:
+    return jobs.scratch_dirs(spark, name)[0]
+
+
+def late_url_counts(spark: SparkSession, base: str, place: str | None = None, batches: int = 4) -> DataFrame:
+    """From raw lines: views per URL and 10 s window, and an update for each click that comes up to a minute late.
+
+    Clicks that come later still and lines that cannot be parsed have outputs of their own in ``place``.
+    """
+    ledger = run_steps(jobs.line_stream(spark, base, batches), place or _place(spark, "late-counts"), steps.late_counts(), steps.late_counts_start(spark), ended=True)
+    return ledger.output("firings").drop("batch")
+
+
+def payment_reconcile(spark: SparkSession, base: str, place: str | None = None, batches: int = 4) -> DataFrame:
+    """Both payment feeds matched by order id: an outcome per order once the wait for its partner has passed."""
+    ledger = run_steps(jobs.payment_stream(spark, base, batches), place or _place(spark, "reconcile"), steps.reconciliation(), steps.reconciliation_start(spark), ended=True)
+    return steps.latest_outcomes(ledger.output("outcomes"))
+
+
+def split_stream(spark: SparkSession, base: str, place: str | None = None, batches: int = 4) -> DataFrame:
+    """Clicks routed to an output each: ``probe`` (the monitor), ``checkout`` (checkout pages, without time), ``main``.
+
+    Returns what the three outputs hold, with the name of each as ``route``.
+    """
+    names, columns = ("probe", "checkout", "main"), ["seq", "user_name", "url", "event_ms"]
+    routes = lambda rows: {name: routed(rows).filter(F.col("route") == name).select(*columns) for name in names}
+    hits = jobs.replay(spark, f"{base.rstrip('/')}/hits.parquet", jobs.HITS_SCHEMA, "seq", batches=batches)
+    ledger = run_steps(hits, place or _place(spark, "split"), steps.several_outputs(routes), steps.Carried({}), ended=True)
+    outputs = [ledger.output(name).select("seq", F.lit(name).alias("route"), *columns[1:]) for name in names]
+    return outputs[0].unionByName(outputs[1]).unionByName(outputs[2])
+
+
+def click_etl(spark: SparkSession, base: str, place: str | None = None, batches: int = 4) -> DataFrame:
+    """Raw click lines rendered as event messages; lines that cannot be parsed go to a quarantine output."""
+    outputs = lambda rows: {"messages": jobs.rendered_messages(rows), "quarantine": rejected_lines(rows)}
+    ledger = run_steps(jobs.line_stream(spark, base, batches), place or _place(spark, "etl"), steps.several_outputs(outputs), steps.Carried({}), ended=True)
+    return ledger.output("messages").drop("batch")
+
+
+def _windows(spark: SparkSession, base: str, name: str, place: str | None, batches: int, key: str, slide: int, finish, lateness: int = 0) -> DataFrame:
+    step = steps.window_counts(key, 10_000, slide, finish, lateness)
+    ledger = run_steps(jobs.click_stream(spark, base, batches), place or _place(spark, name), step, steps.window_counts_start(spark, key), ended=True)
+    return ledger.output("windows").drop("batch")
+
+
+def url_top_n_streamed(spark: SparkSession, base: str, place: str | None = None, batches: int = 4, n: int = 2, lateness: int = DAY) -> DataFrame:
+    """The top URLs of each sliding 10 s window, given out once, when no click up to a day late can change it."""
+    finish = lambda w: top_n_per_group(w, [WSTART], "url", "n", n).select(*window_bounds(10_000), F.col("rank").cast("int").alias("rank"), "url", F.col("n").alias("views"))
+    return _windows(spark, base, "top-n", place, batches, "url", 5_000, finish, lateness)
+
+
+def stream_url_view_count(spark: SparkSession, base: str, place: str | None = None, batches: int = 4) -> DataFrame:
+    """Views per URL and sliding 10 s window; a click does not count in windows that closed before it came."""
+    finish = lambda w: w.select("url", *window_bounds(10_000), F.col("n").alias("views"))
+    return _windows(spark, base, "url-views", place, batches, "url", 5_000, finish)
+
+
+def stream_window_pv_uv(spark: SparkSession, base: str, place: str | None = None, batches: int = 4) -> DataFrame:
+    """Page views and visitors per sliding 10 s window; a click does not count in windows that closed before it came."""
+    finish = lambda w: (w.groupBy(WSTART).agg(F.sum("n").alias("pv"), F.count(F.lit(1)).alias("uv"))
+                        .select(*window_bounds(10_000), "pv", "uv", (F.col("pv") / F.col("uv")).alias("pv_per_uv")))
+    return _windows(spark, base, "pv-uv", place, batches, "user_name", 2_000, finish)
 
 
 def history_join_streamed(spark: SparkSession, base: str) -> DataFrame:

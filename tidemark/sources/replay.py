@@ -39,14 +39,18 @@ class _ReplayReader(DataSourceStreamReader):
             self.step = max(1, -(-(self._hi - self._lo + 1) // batches))
 
     def _bounds(self) -> tuple[int, int]:
-        import pyarrow.compute as pc
+        """The smallest and largest order value, from the statistics in the files' footers alone."""
         import pyarrow.dataset as ds
 
-        col = ds.dataset(self.path, format="parquet").to_table(columns=[self.order]).column(self.order)
-        if len(col) == 0:
-            return 0, 0
-        mm = pc.min_max(col).as_py()
-        return int(mm["min"]), int(mm["max"])
+        found = []
+        for fragment in ds.dataset(self.path, format="parquet").get_fragments():
+            for group in fragment.row_groups:
+                if group.num_rows:
+                    known = (group.statistics or {}).get(self.order)
+                    if known is None:
+                        raise ValueError(f"{self.path}: the Parquet files hold no statistics of {self.order}")
+                    found.append((int(known["min"]), int(known["max"])))
+        return (min(f[0] for f in found), max(f[1] for f in found)) if found else (0, 0)
 
     def initialOffset(self) -> dict:
         return {"end": self._lo - 1}

@@ -23,7 +23,7 @@ from tidemark.functions.columns import format_event, ms_to_ts
 from tidemark.operators import ranking
 from tidemark.sources import lines
 from tidemark.sources.replay import replay
-from tidemark.sources.tables import CHECKOUTS, HIT_LINES, HITS, table_path
+from tidemark.sources.tables import APP_PAYMENTS, CHECKOUTS, HIT_LINES, HITS, PROVIDER_PAYMENTS, table_path
 from tidemark.session import checkpoint_root
 
 HITS_SCHEMA = "seq long, user_name string, url string, event_ms long, src_task int, arrived_at timestamp"
@@ -50,6 +50,13 @@ def line_stream(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
     return replay(spark, table_path(base, HIT_LINES), LINES_SCHEMA, "line_id", batches=batches)
 
 
+def payment_stream(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
+    """Both payment feeds replayed by payment time, as ``side`` (app or provider), ``order_id``, ``pay_ms``."""
+    feeds = [replay(spark, table_path(base, table), "order_id string, pay_ms long", "pay_ms", batches=batches).select(F.lit(side).alias("side"), "order_id", "pay_ms")
+             for side, table in (("app", APP_PAYMENTS), ("provider", PROVIDER_PAYMENTS))]
+    return feeds[0].unionByName(feeds[1])
+
+
 # ---------------------------------------------------------------- running a query
 
 def run_to_table(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
