@@ -131,3 +131,22 @@ def test_text_lines_numbered_across_splits(spark, tmp_path):
                 for i in range(500)}
         want = {n: (t[:-1] if t.endswith("\r") else t) for n, t in want.items()}
         assert by_file[f"f{k}.txt"] == want
+
+
+def test_far_off_values_leave_no_range_overfull(spark):
+    from tidemark.operators.scan import _bucketed, scan_ranges
+
+    day = 86_400_000
+    times = [0, *(20_000 * day + 7 * i for i in range(20_000)), 47_000 * day]
+    rows = spark.createDataFrame([(t,) for t in times], "ms long").repartition(8)
+    for target in (500, 1 << 20):
+        ranges = scan_ranges(rows, "ms", rows_per_bucket=target)[0]
+        largest = max(r["count"] for r in _bucketed(rows, "ms", ranges).groupBy("_scan_bkt").count().collect())
+        assert largest <= 2 * min(target, len(times) / (2 * spark.sparkContext.defaultParallelism))
+
+
+def test_a_global_scan_never_orders_all_rows_in_one_window(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "seq")
+    plan = running(rows, [], "seq", [Agg("n", "count", F.lit(1))])._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window " in line]
+    assert windows and all("_scan_bkt" in line for line in windows)

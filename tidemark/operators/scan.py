@@ -2,12 +2,12 @@
 
 A running aggregate is a window ``partitionBy(keys).orderBy(order)`` with an
 unbounded-preceding frame.  Written that way, one task holds all rows of a key,
-and with no key one task holds the whole table.  Here the order column is cut
-into ranges ("buckets") of bounded width instead:
+and with no key one task holds the whole table.  Here the order column is cut at its
+quantiles into ranges ("buckets") of about equally many rows instead, so a few
+far-off values do not put all others into one range:
 
 1. inside each (key, bucket) a window computes the aggregate of the bucket's own
-   earlier rows; because the order column is unique per key, a bucket holds at
-   most ``width`` rows of a key;
+   earlier rows;
 2. a grouped aggregate gives one row per (key, bucket), and a window over that
    small table carries the aggregate of all earlier buckets of the key;
 3. an equi-join on (key, bucket) combines carry and local value.
@@ -26,13 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import floor_div
-
 # Target rows per bucket when the width is derived from the data.
 DEFAULT_BUCKET_ROWS = 1 << 20
-# Below this many rows one task scans everything quickly; above it a global scan
-# is cut into at least ``min_buckets`` ranges so it uses every core.
-SPLIT_FROM_ROWS = 1 << 20
 
 _BKT = "_scan_bkt"
 
@@ -78,37 +73,51 @@ def null_safe_keys(df: DataFrame, keys: list[str], prefix: str = "_nk") -> tuple
     return df, out
 
 
-def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
-                 min_buckets: int = 1, bounds: tuple[int, int, int] | None = None) -> tuple[int, int, int]:
-    """(low, width, buckets) for cutting ``order`` into ranges of about ``rows_per_bucket`` rows.
-
-    Runs one small aggregate (min, max, count of one column).  Because the order
-    column is unique per key, a bucket never holds more than ``width`` rows of a
-    key.  ``min_buckets`` keeps a global scan spread over the cores even when the
-    input is small.  ``bounds`` (low, high, an upper bound on the row count), when
-    the caller already knows them, saves the aggregate.
-    """
-    if bounds is None:
-        row = df.agg(F.min(order), F.max(order), F.count(order)).first()
-        lo, hi, n = (row[0], row[1], row[2]) if row is not None else (None, None, 0)
-    else:
-        lo, hi, n = bounds
-    if lo is None:
-        return 0, 1, 1
+def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> tuple[int, int, int]:
+    """(low, width, buckets) for cutting ``order`` into ranges of equal width, of about ``rows_per_bucket`` rows on average."""
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
     if not n:
         return 0, 1, 1
     span = int(hi) - int(lo) + 1
-    buckets = max(1, -(-int(n) // max(1, rows_per_bucket)))
-    if int(n) >= SPLIT_FROM_ROWS:
-        buckets = max(buckets, min_buckets)
-    width = max(1, -(-span // buckets))
+    width = max(1, -(-span // max(1, -(-int(n) // max(1, rows_per_bucket)))))
     return int(lo), width, -(-span // width)
 
 
-def scan_bounds(df: DataFrame, order: str) -> tuple[int, int, int] | None:
-    """(low, high, rows) of an order column, to share between scans over the same column."""
-    row = df.agg(F.min(order), F.max(order), F.count(order)).first()
-    return None if row is None or not row[2] else (int(row[0]), int(row[1]), int(row[2]))
+@dataclass(frozen=True)
+class Ranges:
+    """Cuts of an order column at its quantiles, to share between scans over the same column."""
+
+    rows: int
+    cuts: tuple[float, ...]
+
+    def reversed(self) -> Ranges:
+        """The ranges of the column's negative."""
+        return Ranges(self.rows, tuple(sorted(-c for c in self.cuts)))
+
+
+def scan_ranges(df: DataFrame, *orders: str, rows_per_bucket: int = DEFAULT_BUCKET_ROWS) -> list[Ranges]:
+    """Ranges of about ``rows_per_bucket`` rows for each order column, and at least two per core.
+
+    One small aggregate finds them; only a table with more rows than the cores can take at once needs a second one.
+    """
+    def quantiles(buckets: int) -> tuple[int, list[tuple[float, ...]]]:
+        steps = [i / buckets for i in range(1, buckets)]
+        found = df.agg(F.count(F.lit(1)), *(F.percentile_approx(o, steps, max(10_000, 20 * buckets)) for o in orders)).first()
+        return int(found[0]), [tuple(sorted({float(c) for c in cuts or ()})) for cuts in found[1:]]
+
+    buckets = max(2, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    rows, cuts = quantiles(buckets)
+    if rows > buckets * rows_per_bucket:
+        _, cuts = quantiles(-(-rows // rows_per_bucket))
+    return [Ranges(rows, own) for own in cuts]
+
+
+def _bucketed(df: DataFrame, order: str, ranges: Ranges) -> DataFrame:
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [-float("inf"), *ranges.cuts, float("inf")]
+    placed = Bucketizer(splits=splits, inputCol="_scan_at", outputCol=_BKT).transform(df.withColumn("_scan_at", F.col(order).cast("double")))
+    return placed.withColumn(_BKT, F.col(_BKT).cast("int")).drop("_scan_at")
 
 
 def _local_expr(a: Agg, w: Window, is_first_in_bucket: Column) -> Column:
@@ -186,30 +195,27 @@ def _combine(a: Agg, carry: Column, local: Column, has_prior: Column, first_in_b
 
 
 def running(df: DataFrame, keys: list[str], order: str | list[str], aggs: list[Agg],
-            rows_per_bucket: int = DEFAULT_BUCKET_ROWS, bounds: tuple[int, int, int] | None = None) -> DataFrame:
+            rows_per_bucket: int = DEFAULT_BUCKET_ROWS, ranges: Ranges | None = None) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows in ``order``.
 
     ``order`` (one column, or several compared left to right) must be unique
-    within a key.  Buckets are ranges of its first, integral column.  With no
-    keys the scan is global.  ``bounds`` may give (low, high, row-count bound) of
-    the first order column to skip the sizing aggregate.
+    within a key.  Buckets are ranges of its first, integral column, cut as
+    ``ranges`` says.  With no keys the scan is global.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
     lead = order_cols[0]
     order_key = F.col(lead) if len(order_cols) == 1 else F.struct(*order_cols)
-    # A global scan has no key to spread it: use at least two ranges per core.
-    min_buckets = 1 if keys else 2 * df.sparkSession.sparkContext.defaultParallelism
-    lo, width, buckets = bucket_width(df, lead, rows_per_bucket, min_buckets, bounds)
+    ranges = ranges or scan_ranges(df, lead, rows_per_bucket=rows_per_bucket)[0]
     nk_df, nkeys = null_safe_keys(df, keys)
-    if buckets <= 1:
-        w = Window.partitionBy(*nkeys).orderBy(*order_cols) if nkeys else Window.orderBy(*order_cols)
+    if not ranges.cuts or nkeys and ranges.rows <= rows_per_bucket:  # no key has more rows than fit one range
+        w = Window.partitionBy(*(nkeys or [F.lit(0)])).orderBy(*order_cols)
         first = F.row_number().over(w) == 1
         out = nk_df
         for a in aggs:
             out = out.withColumn(a.name, _local_expr(a, w, first))
         return out.drop(*nkeys)
 
-    b = nk_df.withColumn(_BKT, floor_div(F.col(lead) - F.lit(lo), width))
+    b = _bucketed(nk_df, lead, ranges)
     w = Window.partitionBy(*nkeys, _BKT).orderBy(*order_cols)
     first_col = "_scan_first"
     local = b.withColumn(first_col, F.row_number().over(w) == 1)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ms_to_ts, window_floor
-from tidemark.operators.scan import Agg, running, scan_bounds
+from tidemark.operators.scan import Agg, running, scan_ranges
 
 WSTART = "_w_start"
 
@@ -111,8 +111,8 @@ def session_windows(df: DataFrame, keys: Sequence[str], gap: int, ms: str = "eve
     keys = list(keys)
     times = df.groupBy(*keys, ms).agg(F.count(F.lit(1)).alias("_n"))
     kw = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    # One bounds pass over the input serves both scans (the times keep their range).
-    kw["bounds"] = scan_bounds(df, ms)
+    # One pass over the input cuts the ranges of both scans.
+    kw["ranges"] = scan_ranges(df, ms, **kw)[0]
     prev = running(times, keys, ms, [Agg("_prev", "max", F.col(ms), inclusive=False)], **kw)
     starts = prev.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col(ms) - F.col("_prev") > gap),
                                               F.col(ms)))
