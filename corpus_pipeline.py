@@ -28,9 +28,17 @@ def _by_row(docs: DataFrame) -> DataFrame:
     return docs.select(_row_key().alias("doc_id"), "text")
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``docs`` has no such column."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
 def _joined(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The documents whose row key is (``left_semi``) or is not (``left_anti``) a ``doc_id`` of ``keys``."""
-    return docs.withColumn("row_key", _row_key()).join(keys.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", how)
+    key = _free(docs, "row_key")
+    return docs.withColumn(key, _row_key()).join(keys.select(F.col("doc_id").alias(key)).distinct(), key, how).drop(key)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +52,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that ten or more documents have, except where each first occurs, so that one copy of every
     text survives.  A document that loses all its lines stays, with an empty text."""
-    kept = lines.drop_lines(docs, lines.keep_bitmaps(docs, min_docs=10, min_chars=1, keep_first=True)).drop("n_dropped")
+    own = _free(docs, "n_dropped")  # the name that the result's own column takes
+    apart = docs.withColumnRenamed("n_dropped", own)
+    kept = lines.drop_lines(apart, lines.keep_bitmaps(apart, min_docs=10, min_chars=1, keep_first=True)).drop("n_dropped").withColumnRenamed(own, "n_dropped")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -55,7 +65,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     members = groups.join(ids, groups["doc_id"] == ids["row_key"])
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("first"))
     kept = _joined(docs, first.select(F.col("first.row_key").alias("doc_id")), "left_semi")
-    return kept.dropDuplicates(["row_key", "doc_id", "text"]).select(*docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
