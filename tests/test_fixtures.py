@@ -115,14 +115,13 @@ def test_top_two_urls(spark, job):
 
 
 def test_window_join(spark):
-    left = [(1, "a", 1000), (2, "a", 2000), (3, "b", 1000), (4, "b", 2000)]
-    right = [("a", None, 3000), ("a", None, 4000), ("b", None, 4500), ("b", None, 5500)]
-    base = tables(spark, checkouts=left, hits=hits(right))
+    orders = [(11, "ana", 4999), (12, "ana", 5000), (13, "raj", 12_345), (14, "raj", 14_999)]
+    clicks = [("ana", "/tea", 0), ("ana", "/pots", 9999), ("raj", "/mugs", 10_000), ("raj", "/tea", 15_000), ("li", "/cups", 5000)]
+    base = tables(spark, checkouts=orders, hits=hits(clicks))
     got = rows(pj.window_join(spark, base), "user_name", "checkout_ms", "event_ms")
-    assert got == [("a", 1000, 3000), ("a", 1000, 4000), ("a", 2000, 3000), ("a", 2000, 4000),
-                   ("b", 1000, 4500), ("b", 2000, 4500)]
-    outer = rows(pj.window_outer_join(spark, base), "seq", "checkout_id")
-    assert (4, None) in outer and len(outer) == 7
+    assert got == [("ana", 4999, 0), ("ana", 5000, 9999), ("raj", 12_345, 10_000), ("raj", 14_999, 10_000)]
+    outer = pj.window_outer_join(spark, base).select("seq", "checkout_id").collect()
+    assert sorted((r.seq, r.checkout_id or 0) for r in outer) == [(1, 11), (2, 12), (3, 13), (3, 14), (4, 0), (5, 0)]
 
 
 def test_interval_join_includes_both_bounds(spark):
