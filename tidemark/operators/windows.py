@@ -1,23 +1,28 @@
 """Event-time windows over epoch-millisecond columns.
 
 Time windows are half-open ``[start, start + size)`` and aligned so that
-``start - offset`` is a multiple of ``slide``.  A sliding window assigns each row
-to ``ceil(size / slide)`` windows (a Generate over a short array, inside codegen);
-a tumbling window assigns one and needs no Generate.  Counting uses partial
-(map-side) aggregation, so a hot key is combined before the shuffle.
+``start - offset`` is a multiple of ``slide``.  Sliding windows are put together from
+panes, ranges of time that lie wholly inside or outside every window: a row counts in
+one pane, and only the panes' small aggregates are repeated for the windows that hold
+them.  Counting uses partial (map-side) aggregation, so a hot key is combined before the
+shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ms_to_ts, window_floor
 from tidemark.operators.scan import Agg, running, scan_ranges
 
 WSTART = "_w_start"
+_PANE = "_pane"
+# Panes of one value are compared in stretches of this many window lengths, so that no task holds a busy value's whole history.
+_STRETCH = 4096
 
 
 def assign_windows(df: DataFrame, ms: str, size: int, slide: int | None = None,
@@ -42,8 +47,14 @@ def window_bounds(size: int, start: str = WSTART) -> list[Column]:
 def window_count(df: DataFrame, keys: Sequence[str], size: int, slide: int | None = None,
                  offset: int = 0, ms: str = "event_ms", name: str = "events") -> DataFrame:
     """Rows per key and time window; only windows holding a row appear."""
-    w = assign_windows(df.select(*keys, ms), ms, size, slide, offset)
-    agg = w.groupBy(*keys, WSTART).agg(F.count(F.lit(1)).alias(name))
+    slide = slide or size
+    pane = math.gcd(size, slide) if slide < size else size
+    rows = assign_windows(df.select(*keys, ms), ms, pane, slide if slide > size else None, offset, _PANE)
+    agg = rows.groupBy(*keys, _PANE).agg(F.count(F.lit(1)).alias(name))
+    if slide < size:
+        agg = assign_windows(agg, _PANE, size, slide, offset).groupBy(*keys, WSTART).agg(F.sum(name).alias(name))
+    else:
+        agg = agg.withColumnRenamed(_PANE, WSTART)
     return agg.select(*keys, *window_bounds(size), name)
 
 
@@ -60,16 +71,34 @@ def window_avg_ms(df: DataFrame, keys: Sequence[str], size: int, ms: str = "even
                       ms_to_ts(avg).alias("avg_ts"))
 
 
-def window_pv_uv(df: DataFrame, size: int, slide: int, user: str = "user_name",
-                 ms: str = "event_ms", keys: Sequence[str] = ()) -> DataFrame:
-    """Page views, exact distinct users (null counts as one) and their ratio per window.
+def _rows_and_values(df: DataFrame, keys: Sequence[str], counted: str, size: int, slide: int, ms: str) -> DataFrame:
+    """``keys, WSTART, rows, values``: rows and different values of ``counted`` (null is one) per key and window.
 
-    Distinct users are counted in two grouped steps, (window, user) then window,
-    so no task ever holds a window's whole visitor set.
+    Rows are first counted per value and pane.  A value that also was in an earlier pane is new only in
+    the windows that start after that pane, so the panes need no more than how many values came back
+    after how long; these few rows per pane are then added up to windows.
     """
-    w = assign_windows(df.select(*keys, user, ms), ms, size, slide)
-    per_user = w.groupBy(*keys, WSTART, user).agg(F.count(F.lit(1)).alias("_n"))
-    agg = per_user.groupBy(*keys, WSTART).agg(F.sum("_n").alias("pv"), F.count(F.lit(1)).alias("uv"))
+    df = df.select(*keys, counted, ms)
+    if slide >= size:
+        per = assign_windows(df, ms, size, slide).groupBy(*keys, WSTART, counted).agg(F.count(F.lit(1)).alias("_n"))
+        return per.groupBy(*keys, WSTART).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_values"))
+    per = assign_windows(df, ms, math.gcd(size, slide), out=_PANE).groupBy(*keys, counted, _PANE).agg(F.count(F.lit(1)).alias("_n"))
+    length = _STRETCH * size
+    own = window_floor(F.col(_PANE), length)
+    # The last panes of a stretch are also shown to the next one.
+    shown = per.withColumn("_stretch", F.explode(F.sequence(own, window_floor(F.col(_PANE) + F.lit(size), length), F.lit(length))))
+    earlier = F.lag(_PANE).over(Window.partitionBy(*keys, counted, "_stretch").orderBy(_PANE))
+    away = shown.withColumn("_away", F.least(F.coalesce(F.col(_PANE) - earlier, F.lit(size)), F.lit(size))).filter(own == F.col("_stretch"))
+    panes = away.groupBy(*keys, _PANE, "_away").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_v"))
+    is_new = F.col(_PANE) - F.col(WSTART) < F.col("_away")
+    return assign_windows(panes, _PANE, size, slide).groupBy(*keys, WSTART).agg(
+        F.sum("_n").alias("_rows"), F.sum(F.when(is_new, F.col("_v")).otherwise(0)).alias("_values"))
+
+
+def window_pv_uv(df: DataFrame, size: int, slide: int, user: str = "user_name",
+                 ms: str = "event_ms", keys: Sequence[str] = ()) -> DataFrame:
+    """Page views, exact distinct users (null counts as one) and their ratio per window."""
+    agg = _rows_and_values(df, keys, user, size, slide, ms).withColumnsRenamed({"_rows": "pv", "_values": "uv"})
     return agg.select(*keys, *window_bounds(size), "pv", "uv",
                       (F.col("pv") / F.col("uv")).cast("double").alias("pv_per_uv"))
 
@@ -77,9 +106,7 @@ def window_pv_uv(df: DataFrame, size: int, slide: int, user: str = "user_name",
 def window_distinct(df: DataFrame, keys: Sequence[str], counted: str, size: int, slide: int,
                     ms: str = "event_ms", name: str = "users") -> DataFrame:
     """Exact distinct values of ``counted`` (null counts as one) per key and window."""
-    w = assign_windows(df.select(*keys, counted, ms), ms, size, slide)
-    per = w.groupBy(*keys, WSTART, counted).agg(F.count(F.lit(1)).alias("_n"))
-    agg = per.groupBy(*keys, WSTART).agg(F.count(F.lit(1)).alias(name))
+    agg = _rows_and_values(df, keys, counted, size, slide, ms).withColumnRenamed("_values", name)
     return agg.select(*keys, *window_bounds(size), name)
 
 
