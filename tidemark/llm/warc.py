@@ -146,15 +146,17 @@ def _parse(record: bytes) -> dict:
             "refers_to": number("WARC-Refers-To"), "payload_digest": digest, "payload_bytes": length, "payload": payload if stored else None}
 
 
-def read_archives(archives: DataFrame, folder: str, range_bytes: int = 16 << 20) -> DataFrame:
-    """The records of the archives in ``path, bytes``, read in ranges of ``range_bytes``.
+def read_archives(archives: DataFrame, folder: str, range_bytes: int = 16 << 20, max_tasks: int = 20_000) -> DataFrame:
+    """The records of the archives in ``path, bytes``, read in ranges of ``range_bytes``, one task for each
+    range or ``max_tasks`` tasks for more of them.
 
     Columns: ``page_id, url, record_type, refers_to, payload_digest, payload_bytes, payload``.  The
     digest and size of a response are taken from the payload itself, those of a revisit from its
     headers.  Damaged members are skipped.
     """
-    ranges = (archives.select("path", "bytes", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("bytes") - 1, F.lit(range_bytes).cast("bigint"))).alias("start"))
-              .repartition("path", "start"))
+    ranges = archives.select("path", "bytes", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("bytes") - 1, F.lit(range_bytes).cast("bigint"))).alias("start"))
+    # A stated number keeps adaptive execution from merging these few small rows into one task.
+    ranges = ranges.repartitionByRange(max(1, min(ranges.count(), max_tasks)), "path", "start")
     names = [c.split()[0] for c in RECORD.split(", ")]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
 
