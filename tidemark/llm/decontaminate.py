@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.columns import ascii_lower, let, merge_neighbours, whole_text
 
-_PLACE = (1 << 26) - 1
+_PLACE_BITS = 30  # a text of 2 GB, the longest that Spark holds, has no more words
+_PLACE = (1 << _PLACE_BITS) - 1
 # Separators: every ASCII character that is neither a letter nor a digit.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -26,7 +27,7 @@ def text_words(text: Column) -> Column:
 
 def winnow(words: Column, k: int, window: int) -> Column:
     """The smallest hash of ``k`` words in each run of ``window - k + 1``, as longs: the hash in the high
-    38 bits, the position of its first word (from 1) in the low 26."""
+    34 bits, the position of its first word (from 1) in the low 30."""
     width = window - k + 1
     hashed = let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.transform(
         F.sequence(F.lit(1), F.size(h) - (k - 1)),
@@ -36,7 +37,7 @@ def winnow(words: Column, k: int, window: int) -> Column:
 
 
 def _split_place(x: Column) -> tuple[Column, Column]:
-    return F.shiftright(x, 26), x.bitwiseAND(_PLACE).cast("int")
+    return F.shiftright(x, _PLACE_BITS), x.bitwiseAND(_PLACE).cast("int")
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: int = 5) -> DataFrame:
@@ -60,12 +61,15 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: i
     found = (pages.select("doc_id", "text_key", F.size("words").alias("n_words"), "words",
                           F.posexplode_outer(winnow(F.col("words"), k, window)).alias("nth", "s"))
              .withColumn("hash", page_hash).withColumn("pos", page_pos)
+             # Only the words around a hash go into the join with it.
+             .withColumn("words", F.slice("words", F.greatest(F.col("pos") - ahead, F.lit(1)), F.lit(window + ahead)))
+             .withColumn("at", F.least("pos", F.lit(ahead + 1)))
              .join(seeds, F.col("hash") == F.col("item_hash"), "left")
              .filter(F.col("hit") | F.coalesce(F.col("nth") == 0, F.lit(True))))
     # Windows that hold the hit start up to window - k words before it, on both sides alike.
-    same = F.filter(F.sequence(F.lit(0), F.least(F.lit(ahead), F.col("pos") - 1, F.col("item_pos") - 1)), lambda b: (
-        (F.col("pos") - b + (window - 1) <= F.size("words"))
-        & (F.slice("words", F.col("pos") - b, window) == F.slice("item", F.col("item_pos") - b, window))))
+    same = F.filter(F.sequence(F.lit(0), F.least(F.col("at") - 1, F.col("item_pos") - 1)), lambda b: (
+        (F.col("at") - b + (window - 1) <= F.size("words"))
+        & (F.slice("words", F.col("at") - b, window) == F.slice("item", F.col("item_pos") - b, window))))
     start = F.col("pos") - F.col("back")
     long_hits = (found.select("doc_id", "text_key", "n_words", "item_id", "pos", F.explode_outer(F.when(F.col("hit"), same)).alias("back"))
                  .select("doc_id", "text_key", "n_words", start.alias("start"), (start + (window - 1)).alias("stop"),
@@ -81,10 +85,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: i
         return F.when(F.size("words") >= n, F.transform(F.sequence(F.lit(1), F.size("words") - (n - 1)), run)).otherwise(F.array())
 
     runs = F.flatten(F.array(*map(runs_of, sorted(lengths))))
-    short_hits = (pages.select("doc_id", "text_key", "words", F.explode(runs).alias("r"))
+    short_hits = (pages.select("doc_id", "text_key", F.size("words").alias("n_words"), "words", F.explode(runs).alias("r"))
+                  .withColumn("words", F.slice("words", F.col("r.start"), F.col("r.length")))
                   .join(brief, (F.col("r.hash") == brief["hash"]) & (F.col("r.length") == brief["length"]))
-                  .filter(F.slice("words", F.col("r.start"), brief["length"]) == F.col("whole"))
-                  .select("doc_id", "text_key", F.size("words").alias("n_words"), F.col("r.start").alias("start"),
+                  .filter(F.col("words") == F.col("whole"))
+                  .select("doc_id", "text_key", "n_words", F.col("r.start").alias("start"),
                           (F.col("r.start") + brief["length"] - 1).alias("stop"), "item_id"))
     return long_hits.union(short_hits)
 
