@@ -10,8 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from conftest import assert_matches_sql, data_root, duck_over
 from tidemark.plans import clicks as pc
+from tidemark.plans import streams as ps
 from tidemark.sinks import writers as w
 
 
@@ -74,3 +75,25 @@ def test_text_files_round_trip(spark, small):
     assert sorted(r.value for r in back.collect()) == sorted(r.line for r in lines.collect())
     files = [f for f in glob.glob(f"{folder}/part-*")]
     assert len(files) >= lines.count() // 100
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delivering_jobs_return_what_the_sinks_hold(spark, folder):
+    base = os.path.join(data_root(), folder)
+    con = duck_over(base)
+    assert_matches_sql(ps.click_file_sink(spark, base), con, pc.RENDERED_CLICK_LINES_SQL)
+    assert_matches_sql(ps.last_url_kv_sink(spark, base), con, pc.LAST_URL_PER_USER_SQL)
+    assert_matches_sql(ps.click_document_sink(spark, base), con, pc.USER_URL_DOCUMENTS_SQL)
+
+
+def test_second_run_in_the_same_place_adds_nothing(spark, small, tmp_path):
+    place = str(tmp_path / "chunks")
+    first = sorted(ps.buffered_click_sink(spark, small, place).collect())
+    assert first == sorted(ps.buffered_click_sink(spark, small, place).collect())
+    rows = {}
+    for seq, shard, chunk in first:
+        rows.setdefault(shard, []).append(chunk)
+    assert len(first) == spark.read.parquet(f"{small}/hits.parquet").count()
+    assert all(chunks == [k // 10 for k in range(len(chunks))] for chunks in rows.values())
+    docs = sorted(ps.click_document_sink(spark, small, str(tmp_path / "docs")).collect())
+    assert docs == sorted(ps.click_document_sink(spark, small, str(tmp_path / "docs")).collect())

@@ -7,12 +7,16 @@ read back as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import format_event
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.windows import WSTART, window_bounds
-from tidemark.plans.clicks import routed
+from tidemark.plans.clicks import click_file_lines, routed
+from tidemark.sinks import writers
 from tidemark.sources.lines import rejected_lines
 from tidemark.streaming import jobs, steps
 from tidemark.streaming.ledger import run_steps
@@ -20,8 +24,8 @@ from tidemark.streaming.ledger import run_steps
 DAY = 86_400_000
 
 
-def _clicks(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.click_stream(spark, base)
+def _clicks(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
+    return jobs.click_stream(spark, base, batches)
 
 
 def stream_window_join(spark: SparkSession, base: str) -> DataFrame:
@@ -92,6 +96,57 @@ def click_etl(spark: SparkSession, base: str, place: str | None = None, batches:
     return ledger.output("messages").drop("batch")
 
 
+def _deliver(spark: SparkSession, base: str, place: str, batches: int, write) -> None:
+    """Give all clicks to ``write(rows, batch)``, which must be repeatable; a later call with the same ``place`` resumes."""
+    hits = jobs.replay(spark, f"{base.rstrip('/')}/hits.parquet", jobs.HITS_SCHEMA, "seq", batches=batches)
+    jobs.run_to_table(hits, "", f"{place}/offsets", batch_fn=write)
+
+
+def _shared_folder(place: str) -> str:
+    """``place`` as the file-backed clients take it."""
+    return place.removeprefix("file://").removeprefix("file:")
+
+
+def click_file_sink(spark: SparkSession, base: str, place: str | None = None, batches: int = 4) -> DataFrame:
+    """Every timed click as a rendered line in rolling text files; returns the clicks whose lines the files hold."""
+    place = place or _place(spark, "lines")
+    jobs.run_to_table(_clicks(spark, base, batches).select(format_event("user_name", "url", "event_ms").alias("value")), f"{place}/lines", f"{place}/offsets", fmt="text")
+    nth = lambda order: F.row_number().over(Window.partitionBy("line").orderBy(order))  # equal lines are told apart by their number
+    written = spark.read.text(f"{place}/lines", lineSep="\n").withColumnRenamed("value", "line").withColumn("nth", nth("line"))
+    return click_file_lines(spark, base).withColumn("nth", nth("seq")).join(written, ["line", "nth"]).select("seq", "line")
+
+
+def last_url_kv_sink(spark: SparkSession, base: str, place: str | None = None, batches: int = 4, client: Callable[[], object] | None = None) -> DataFrame:
+    """The last URL of each user as a field of one hash, returned as the store holds it.
+
+    ``client`` makes a key-value client; by default the store is a folder.
+    """
+    place = place or _place(spark, "hash")
+    folder = f"{_shared_folder(place)}/store"
+    _deliver(spark, base, place, batches, lambda rows, _: writers.write_hash(rows, "user_name", "url", "clicks", client or (lambda: writers.FileHashStore(folder))))
+    return spark.read.schema("field string, value string").json(f"{place}/store/clicks").select(F.col("field").alias("user_name"), F.col("value").alias("url"))
+
+
+def click_document_sink(spark: SparkSession, base: str, place: str | None = None, batches: int = 4) -> DataFrame:
+    """A JSON document ``{user: url}`` per click in a search index kept in a folder, returned as the index holds them."""
+    place = place or _place(spark, "documents")
+    folder = f"{_shared_folder(place)}/index"
+    _deliver(spark, base, place, batches, lambda rows, _: writers.index_documents(writers.user_url_documents(rows), "clicks", lambda: writers.DocumentSegments(folder), 5_000))
+    return writers.stored_documents(spark, f"{place}/index", "clicks")
+
+
+def buffered_click_sink(spark: SparkSession, base: str, place: str | None = None, shards: int = 4, size: int = 10) -> DataFrame:
+    """Clicks delivered in chunks of ``size`` per shard; returns the shard and chunk in which the store holds each click.
+
+    All clicks are one micro-batch, since the end of a micro-batch flushes chunks that are not full.
+    """
+    place = place or _place(spark, "chunks")
+    folder = f"{_shared_folder(place)}/chunks"
+    _deliver(spark, base, place, 1, lambda rows, batch: writers.deliver_chunks(rows.select("seq"), lambda: writers.FileChunkStore(folder), shards, size, batch_id=batch))
+    part = lambda n: F.regexp_extract(F.input_file_name(), r"/\d+-(\d+)-(\d+)\.json$", n)
+    return spark.read.schema("seq long").json(f"{place}/chunks").select("seq", part(1).cast("int").alias("shard"), part(2).cast("long").alias("chunk"))
+
+
 def _windows(spark: SparkSession, base: str, name: str, place: str | None, batches: int, key: str, slide: int, finish, lateness: int = 0) -> DataFrame:
     step = steps.window_counts(key, 10_000, slide, finish, lateness)
     ledger = run_steps(jobs.click_stream(spark, base, batches), place or _place(spark, name), step, steps.window_counts_start(spark, key), ended=True)

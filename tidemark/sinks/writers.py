@@ -19,9 +19,10 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import Agg, running
@@ -127,7 +128,7 @@ def write_hash(df: DataFrame, key: str, value: str, hash_name: str, client_facto
 
 def user_url_documents(df: DataFrame, user: str = "user_name", url: str = "url", ident: str = "seq") -> DataFrame:
     """One JSON document ``{user: url}`` per row with a user, keyed by the row id."""
-    doc = F.to_json(F.create_map(F.col(user), F.col(url)))
+    doc = F.to_json(F.create_map(F.col(user), F.col(url)), {"ignoreNullFields": "false"})
     return df.filter(F.col(user).isNotNull()).select(F.col(ident).alias("doc_id"), doc.alias("doc"))
 
 
@@ -217,3 +218,23 @@ class FileDocumentIndex:
             with open(fn + ".tmp", "w", encoding="utf-8") as f:
                 f.write(doc)
             os.replace(fn + ".tmp", fn)
+
+
+class DocumentSegments:
+    """A search-index client storing each bulk request as one file; :func:`stored_documents` reads each id once."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def bulk(self, index: str, ops: list[tuple]) -> None:
+        d = os.path.join(self.folder, index)
+        os.makedirs(d, exist_ok=True)
+        name = f"{uuid.uuid4().hex}.json"
+        with open(os.path.join(d, f".{name}"), "w", encoding="utf-8") as f:
+            f.writelines(json.dumps({"doc_id": doc_id, "doc": doc}) + "\n" for doc_id, doc in ops)
+        os.replace(os.path.join(d, f".{name}"), os.path.join(d, name))
+
+
+def stored_documents(spark: SparkSession, folder: str, index: str) -> DataFrame:
+    """``doc_id, doc`` of an index of :class:`DocumentSegments`; a document that a retry sent again counts once."""
+    return spark.read.schema("doc_id long, doc string").json(f"{folder}/{index}").dropDuplicates(["doc_id"])
