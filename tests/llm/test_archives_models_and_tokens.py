@@ -45,6 +45,8 @@ def test_archives_return_every_page(spark, tmp_path):
     for range_bytes in (1 << 20, 700):
         got = {r.page_id: r for r in warc.read_archives(archives, str(tmp_path / "a"), range_bytes).collect()}
         assert len(got) == len(rows)
+        ranges = sum(-(-a.bytes // range_bytes) for a in archives.collect())
+        assert warc.read_archives(archives, str(tmp_path / "a"), range_bytes).rdd.getNumPartitions() == ranges
         for i, url, html in rows:
             data, r = (html or "").encode(), got[i]
             first = largest[html or ""]
