@@ -97,3 +97,19 @@ def test_second_run_in_the_same_place_adds_nothing(spark, small, tmp_path):
     assert all(chunks == [k // 10 for k in range(len(chunks))] for chunks in rows.values())
     docs = sorted(ps.click_document_sink(spark, small, str(tmp_path / "docs")).collect())
     assert docs == sorted(ps.click_document_sink(spark, small, str(tmp_path / "docs")).collect())
+
+
+def test_chunks_of_a_shard_share_a_file(spark, small, tmp_path):
+    ps.buffered_click_sink(spark, small, str(tmp_path / "chunks"), shards=3)
+    assert len(glob.glob(f"{tmp_path}/chunks/chunks/*.json")) == 3
+
+
+def test_failed_task_leaves_no_chunks(spark, tmp_path):
+    class Full(w.ChunkSegments):
+        def put(self, chunk_id, rows):
+            super().put(chunk_id, rows)
+            raise OSError("no space")
+
+    with pytest.raises(Exception, match="no space"):
+        w.deliver_chunks(spark.range(30).toDF("seq"), lambda: Full(str(tmp_path)), shards=2)
+    assert os.listdir(tmp_path) == []

@@ -45,6 +45,13 @@ def stream_text_lines(df: DataFrame, column: str, path: str, checkpoint: str, ro
             .trigger(processingTime=roll_interval).start())
 
 
+def _end(client: object, step: str) -> None:
+    """Call ``commit`` (all requests were made) or ``close`` of clients that have it."""
+    method = getattr(client, step, None)
+    if method:
+        method()
+
+
 # ---------------------------------------------------------------- buffered chunks
 
 def chunk_plan(df: DataFrame, shards: int, size: int = 10, order: str = "seq") -> DataFrame:
@@ -82,10 +89,9 @@ def deliver_chunks(df: DataFrame, client_factory: Callable[[], object], shards:
                     buf, chunk = [], chunk + 1
             if buf:
                 client.put(f"{batch_id}-{shard}-{chunk}", buf)
+            _end(client, "commit")
         finally:
-            close = getattr(client, "close", None)
-            if close:
-                close()
+            _end(client, "close")
 
     placed.foreachPartition(run)
 
@@ -113,13 +119,17 @@ def write_hash(df: DataFrame, key: str, value: str, hash_name: str, client_facto
     def run(rows: Iterable) -> None:
         client = client_factory()
         fields: dict = {}
-        for r in rows:
-            fields[r[key]] = r[value]
-            if len(fields) >= batch:
+        try:
+            for r in rows:
+                fields[r[key]] = r[value]
+                if len(fields) >= batch:
+                    client.hset(hash_name, fields)
+                    fields = {}
+            if fields:
                 client.hset(hash_name, fields)
-                fields = {}
-        if fields:
-            client.hset(hash_name, fields)
+            _end(client, "commit")
+        finally:
+            _end(client, "close")
 
     latest.foreachPartition(run)
 
@@ -204,6 +214,81 @@ class FileHashStore:
             os.replace(fn + ".tmp", fn)
 
 
+class _Segment:
+    """A file of JSON lines, which readers see once it is complete."""
+
+    def __init__(self, folder: str, name: str):
+        os.makedirs(folder, exist_ok=True)
+        self._path, self._draft = os.path.join(folder, name), os.path.join(folder, f".{uuid.uuid4().hex}.tmp")
+        self._file = open(self._draft, "w", encoding="utf-8")
+
+    def write(self, records: Iterable[dict]) -> None:
+        self._file.write("".join(json.dumps(r, default=str) + "\n" for r in records))
+
+    def commit(self) -> None:
+        self._file.close()
+        os.replace(self._draft, self._path)
+
+    def close(self) -> None:
+        """Drop what was not committed."""
+        self._file.close()
+        if os.path.exists(self._draft):
+            os.remove(self._draft)
+
+
+class _SegmentClient:
+    """Keeps the requests of a task as lines of few files, however many requests there are."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self._segments: dict[str, _Segment] = {}
+
+    def _segment(self, folder: str, name: str) -> _Segment:
+        key = os.path.join(folder, name)
+        if key not in self._segments:
+            self._segments[key] = _Segment(folder, name)
+        return self._segments[key]
+
+    def commit(self) -> None:
+        for segment in self._segments.values():
+            segment.commit()
+
+    def close(self) -> None:
+        for segment in self._segments.values():
+            segment.close()
+
+
+class ChunkSegments(_SegmentClient):
+    """A chunk store with one file per batch and shard and a line per chunk; a retry replaces the file."""
+
+    def put(self, chunk_id: str, rows: list[dict]) -> None:
+        batch, shard, chunk = map(int, chunk_id.split("-"))
+        self._segment(self.folder, f"{batch}-{shard}.json").write([{"shard": shard, "chunk": chunk, "rows": rows}])
+
+
+def stored_chunks(spark: SparkSession, folder: str, row: str) -> DataFrame:
+    """``shard, chunk, row`` for every row that :class:`ChunkSegments` hold; ``row`` lists its fields and types."""
+    fields = ", ".join(f"{name}: {kind}" for name, kind in (f.split() for f in row.split(",")))
+    return spark.read.schema(f"shard int, chunk long, rows array<struct<{fields}>>").json(folder).select("shard", "chunk", F.explode("rows").alias("row"))
+
+
+class HashSegments(_SegmentClient):
+    """A key-value client that logs the fields it sets; of each field the value of the latest ``version`` counts."""
+
+    def __init__(self, folder: str, version: int):
+        super().__init__(folder)
+        self._version, self._name = version, f"{uuid.uuid4().hex}.json"
+
+    def hset(self, name: str, fields: dict) -> None:
+        self._segment(os.path.join(self.folder, name), self._name).write({"field": k, "value": v, "version": self._version} for k, v in fields.items())
+
+
+def stored_hash(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``field, value`` of a hash of :class:`HashSegments`."""
+    log = spark.read.schema("field string, value string, version long").json(f"{folder}/{name}")
+    return log.groupBy("field").agg(F.max_by("value", "version").alias("value"))
+
+
 class FileDocumentIndex:
     """A search-index client storing each document as one file named by its id."""
 
