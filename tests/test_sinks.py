@@ -113,3 +113,8 @@ def test_failed_task_leaves_no_chunks(spark, tmp_path):
     with pytest.raises(Exception, match="no space"):
         w.deliver_chunks(spark.range(30).toDF("seq"), lambda: Full(str(tmp_path)), shards=2)
     assert os.listdir(tmp_path) == []
+
+
+def test_fields_of_a_hash_share_files(spark, small, tmp_path):
+    users = ps.last_url_kv_sink(spark, small, str(tmp_path / "hash")).count()
+    assert len(glob.glob(f"{tmp_path}/hash/store/clicks/*")) < users
