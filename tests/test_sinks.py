@@ -104,6 +104,11 @@ def test_chunks_of_a_shard_share_a_file(spark, small, tmp_path):
     assert len(glob.glob(f"{tmp_path}/chunks/chunks/*.json")) == 3
 
 
+def test_fields_of_a_hash_share_files(spark, small, tmp_path):
+    users = ps.last_url_kv_sink(spark, small, str(tmp_path / "hash")).count()
+    assert len(glob.glob(f"{tmp_path}/hash/store/clicks/*")) < users
+
+
 def test_failed_task_leaves_no_chunks(spark, tmp_path):
     class Full(w.ChunkSegments):
         def put(self, chunk_id, rows):
@@ -115,6 +120,6 @@ def test_failed_task_leaves_no_chunks(spark, tmp_path):
     assert os.listdir(tmp_path) == []
 
 
-def test_fields_of_a_hash_share_files(spark, small, tmp_path):
-    users = ps.last_url_kv_sink(spark, small, str(tmp_path / "hash")).count()
-    assert len(glob.glob(f"{tmp_path}/hash/store/clicks/*")) < users
+def test_written_lines_are_matched_by_digest(spark, small):
+    plan = ps.click_file_sink(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(digest" in plan and "hashpartitioning(line" not in plan
