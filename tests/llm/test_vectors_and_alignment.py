@@ -140,3 +140,8 @@ def test_long_gaps_have_the_same_ids():
 
 def test_alignment_without_documents(make_docs):
     assert alignment.link_counts(make_docs([]), BYTE_LEVEL, PIECES).count() == 0
+
+
+def test_counts_of_many_pieces_are_not_collected_side_by_side(make_docs):
+    plan = alignment.link_counts(make_docs([(1, "one text"), (2, "another text")]), BYTE_LEVEL, PIECES)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "collect_list" not in plan
