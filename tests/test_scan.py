@@ -150,3 +150,16 @@ def test_a_global_scan_never_orders_all_rows_in_one_window(spark):
     plan = running(rows, [], "seq", [Agg("n", "count", F.lit(1))])._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window " in line]
     assert windows and all("_scan_bkt" in line for line in windows)
+
+
+def _busy(spark, rows):
+    from pyspark.sql import functions as F
+    return spark.range(rows).select(F.col("id").alias("seq"), F.when(F.col("id") >= 0, "busy").alias("user_name"))
+
+
+def test_lists_of_a_busy_key_are_made_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+    from tidemark.operators.scan import Agg, running
+    lists = running(_busy(spark, 4_000), ["user_name"], "seq", [Agg("history", "collect", F.col("seq"))], rows_per_bucket=100)
+    found = lists.select("seq", F.size("history").alias("n"), F.spark_partition_id().alias("task")).collect()
+    assert all(r.n == r.seq + 1 for r in found) and len({r.task for r in found}) > 3
