@@ -193,3 +193,13 @@ def test_processing_time_timer_job(spark, folder):
     got = [(r.user_name, micros(r.timer_at), r.fired_after_seq) for r in pt.processing_time_timer(spark, base).collect()]
     got = sorted(got, key=lambda r: (r[0] is not None, r[0] or "", r[1], r[2] is not None, r[2] or 0))
     assert got == want
+
+
+def test_accumulators_are_passed_on_in_small_numbers(spark, monkeypatch):
+    from tidemark.operators import udfs
+    monkeypatch.setattr(udfs, "_HELD_GROUPS", 3)
+    rows = [(None if i % 7 == 0 else f"u{i % 7}", i) for i in range(200)]
+    df = spark.createDataFrame(rows, "user_name string, event_ms long").repartition(5)
+    got = udfs.aggregate_groups(df, ["user_name"], pu.MeanTime(), "user_name string, clicks long, avg_ms long").collect()
+    times = {u: [t for v, t in rows if v == u] for u, _ in rows}
+    assert sorted(map(tuple, got), key=str) == sorted(((u, len(t), sum(t) // len(t)) for u, t in times.items()), key=str)

@@ -72,6 +72,9 @@ def rich_map(df: DataFrame, factory: Callable[[], TaskFunction], schema: str | T
     return df.mapInPandas(run, schema)
 
 
+_HELD_GROUPS = 20_000  # accumulators that a task keeps before it passes them on
+
+
 class Accumulator:
     """A user aggregate: ``create`` an accumulator, ``add`` a batch of rows, ``merge`` two, ``result``."""
 
@@ -101,38 +104,51 @@ def aggregate_groups(df: DataFrame, keys: Sequence[str], agg: Accumulator, schem
                      partitions: int | None = None) -> DataFrame:
     """Run ``agg`` per group in two phases: partial accumulators per task, then a merge per group.
 
-    Phase one runs in every task over its own rows and emits one pickled
-    accumulator per group it saw, so a hot group is combined before it moves.
-    Only those accumulators are shuffled by key; phase two merges them per
-    partition.  ``schema`` lists the keys then the fields ``result`` returns.
+    Phase one runs in every task over its own rows and emits pickled
+    accumulators of the groups it saw, so a hot group is combined before it moves.
+    Only those accumulators are shuffled and sorted by key; phase two merges
+    neighbours.  Neither phase holds more than some thousand groups at once.
+    ``schema`` lists the keys then the fields ``result`` returns.
     """
     ship_package(df.sparkSession)
     keys = list(keys)
     key_fields = [f for f in df.schema.fields if f.name in keys]
     partial_schema = T.StructType(key_fields + [T.StructField("_acc", T.BinaryType())])
 
+    def packed(accs: dict) -> pd.DataFrame:
+        return pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=keys + ["_acc"])
+
     def partial(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
             for k, rows in pdf.groupby(keys, dropna=False, sort=False):
                 k = _key_of(k)
                 accs[k] = agg.add(accs[k] if k in accs else agg.create(), rows)
+            if len(accs) >= _HELD_GROUPS:
+                yield packed(accs)
+                accs = {}
         if accs:
-            yield pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()], columns=keys + ["_acc"])
+            yield packed(accs)
 
     def final(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict = {}
+        key = acc = None
         for pdf in batches:
+            rows = []
             for *k, blob in pdf[keys + ["_acc"]].itertuples(index=False, name=None):
-                k = _key_of(tuple(k))
-                acc = pickle.loads(blob)
-                accs[k] = agg.merge(accs[k], acc) if k in accs else acc
-        rows = [{**dict(zip(keys, k)), **agg.result(a)} for k, a in accs.items()]
-        if rows:
-            yield pd.DataFrame(rows)
+                k, own = _key_of(tuple(k)), pickle.loads(blob)
+                if k == key:
+                    acc = agg.merge(acc, own)
+                    continue
+                if key is not None:
+                    rows.append({**dict(zip(keys, key)), **agg.result(acc)})
+                key, acc = k, own
+            if rows:
+                yield pd.DataFrame(rows)
+        if key is not None:
+            yield pd.DataFrame([{**dict(zip(keys, key)), **agg.result(acc)}])
 
     n = partitions or _parallelism(df)
-    return df.mapInPandas(partial, partial_schema).repartition(n, *keys).mapInPandas(final, schema)
+    return df.mapInPandas(partial, partial_schema).repartition(n, *keys).sortWithinPartitions(*keys).mapInPandas(final, schema)
 
 
 def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
