@@ -203,3 +203,14 @@ def test_accumulators_are_passed_on_in_small_numbers(spark, monkeypatch):
     got = udfs.aggregate_groups(df, ["user_name"], pu.MeanTime(), "user_name string, clicks long, avg_ms long").collect()
     times = {u: [t for v, t in rows if v == u] for u, _ in rows}
     assert sorted(map(tuple, got), key=str) == sorted(((u, len(t), sum(t) // len(t)) for u, t in times.items()), key=str)
+
+
+def test_groups_go_on_over_batches_and_give_single_rows(spark):
+    from tidemark.operators import udfs
+    rows = [(None if i % 5 == 0 else i % 5, i) for i in range(25_000)]
+    df = spark.createDataFrame(rows, "k int, v long")
+    total = lambda g: {"k": g["k"].iat[0], "rows": len(g), "total": int(g["v"].sum())}
+    got = udfs.apply_groups(df, ["k"], total, "k int, rows long, total long", partitions=1).collect()
+    want = {k: [v for own, v in rows if own == k] for k in (None, 1, 2, 3, 4)}
+    assert {r.k: (r.rows, r.total) for r in got} == {k: (len(v), sum(v)) for k, v in want.items()}
+    assert len(got) == 5

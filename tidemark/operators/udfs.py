@@ -16,6 +16,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,35 +152,55 @@ def aggregate_groups(df: DataFrame, keys: Sequence[str], agg: Accumulator, schem
     return df.mapInPandas(partial, partial_schema).repartition(n, *keys).sortWithinPartitions(*keys).mapInPandas(final, schema)
 
 
-def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+def _group_starts(pdf: pd.DataFrame, keys: Sequence[str]) -> np.ndarray:
+    """Places of the rows of a sorted frame whose keys differ from the row before; null equals null."""
+    new = np.zeros(len(pdf), bool)
+    for k in keys:
+        values, null = pdf[k].to_numpy(), pdf[k].isna().to_numpy()
+        new[1:] |= (values[1:] != values[:-1]) & ~(null[1:] & null[:-1])
+    new[:1] = True
+    return np.flatnonzero(new)
+
+
+def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame | dict],
                  schema: str, partitions: int | None = None) -> DataFrame:
     """Run ``fn`` once over all rows of each group (like ``applyInPandas``).
 
     Rows are hash-partitioned by the keys into ``partitions`` tasks and sorted
-    by them, then each task walks its Arrow batches once, splitting them into
-    groups with pandas; a group that continues into the next batch is held
+    by them, then each task walks its Arrow batches once and cuts them where
+    the keys change; a group that continues into the next batch is held
     back until it is complete.  This avoids one Arrow round trip per group,
-    which dominates when groups are many and small.
+    which dominates when groups are many and small.  ``fn`` returns a frame,
+    or a dict for a single row, which saves a frame per group.
     """
     ship_package(df.sparkSession)
     keys = list(keys)
     n = partitions or _parallelism(df)
 
+    def as_frame(results: list) -> pd.DataFrame:
+        rows = [r for r in results if isinstance(r, dict)]
+        frames = [r for r in results if not isinstance(r, dict)]
+        return pd.concat([*frames, pd.DataFrame(rows)] if rows else frames, ignore_index=True)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        held: list[pd.DataFrame] = []  # the parts so far of the group that the last batch ended in
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf.iloc[-1][keys]
-            tail = pdf[keys].isna().eq(last.isna()).all(axis=1) & (pdf[keys].eq(last) | pdf[keys].isna()).all(axis=1)
-            done, carry = pdf[~tail], pdf[tail]
-            outs = [fn(g) for _, g in done.groupby(keys, dropna=False, sort=False)]
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-        if carry is not None and not carry.empty:
-            yield fn(carry)
+            results = []
+            if held and len(_group_starts(pd.concat([held[-1].iloc[-1:], pdf.iloc[:1]]), keys)) > 1:
+                results.append(fn(pd.concat(held, ignore_index=True)))
+                held = []
+            starts = _group_starts(pdf, keys)
+            for start, stop in zip(starts[:-1], starts[1:]):
+                group = pdf.iloc[start:stop]
+                results.append(fn(pd.concat([*held, group], ignore_index=True) if held else group))
+                held = []
+            held.append(pdf.iloc[starts[-1]:])
+            if results:
+                yield as_frame(results)
+        if held:
+            yield as_frame([fn(pd.concat(held, ignore_index=True))])
 
     return df.repartition(n, *keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 

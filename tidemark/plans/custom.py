@@ -113,11 +113,9 @@ def udaf_aggregate(spark: SparkSession, base: str, size: int = 10_000) -> DataFr
     return out.select("user_name", *window_bounds(size), "clicks", "avg_ms")
 
 
-def distinct_visitors(pdf: pd.DataFrame) -> pd.DataFrame:
-    """A user's window function: sees all rows of a url and window, returns its distinct visitors."""
-    users = pdf["user_name"]
-    n = users.nunique(dropna=True) + int(users.isna().any())
-    return pd.DataFrame({"url": [pdf["url"].iloc[0]], WSTART: [pdf[WSTART].iloc[0]], "users": [n]})
+def distinct_visitors(pdf: pd.DataFrame) -> dict:
+    """A user's window function: sees all rows of a url and window, returns its distinct visitors (null is one)."""
+    return {"url": pdf["url"].iat[0], WSTART: pdf[WSTART].iat[0], "users": len(pdf["user_name"].unique())}
 
 
 def group_apply(spark: SparkSession, base: str, size: int = 3_600_000) -> DataFrame:
