@@ -96,3 +96,15 @@ def test_streamed_text_file_sink_round_trip(spark, small):
     jobs.run_to_table(lines, out, ck, fmt="text")  # a rerun on the same checkpoint adds nothing
     back = sorted(r.value for r in spark.read.text(out).collect())
     assert back == sorted(r.line for r in pc.click_file_lines(spark, small).collect())
+
+
+def test_replay_reads_in_small_batches(tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql.types import LongType, StructField, StructType
+    from tidemark.sources.replay import BATCH_ROWS, _Range, _ReplayReader
+    pq.write_table(pa.table({"seq": range(100_000)}), tmp_path / "log.parquet")
+    reader = _ReplayReader({"path": str(tmp_path / "log.parquet")}, StructType([StructField("seq", LongType())]))
+    batches = list(reader.read(_Range(9, 99_999)))
+    assert max(b.num_rows for b in batches) <= BATCH_ROWS
+    assert [v for b in batches for v in b.column("seq").to_pylist()] == list(range(10, 100_000))
