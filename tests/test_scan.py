@@ -163,3 +163,12 @@ def test_lists_of_a_busy_key_are_made_by_many_tasks(spark):
     lists = running(_busy(spark, 4_000), ["user_name"], "seq", [Agg("history", "collect", F.col("seq"))], rows_per_bucket=100)
     found = lists.select("seq", F.size("history").alias("n"), F.spark_partition_id().alias("task")).collect()
     assert all(r.n == r.seq + 1 for r in found) and len({r.task for r in found}) > 3
+
+
+def test_pairs_of_a_busy_key_are_made_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+    from tidemark.operators.joins import all_pairs
+    left = _busy(spark, 50).withColumnRenamed("seq", "checkout_id")
+    pairs = all_pairs(left, _busy(spark, 4_000), "user_name", "seq", pairs_per_task=5_000).withColumn("task", F.spark_partition_id())
+    assert pairs.select("checkout_id", "seq").distinct().count() == pairs.count() == 200_000
+    assert pairs.select("task").distinct().count() > 3

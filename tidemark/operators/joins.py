@@ -107,3 +107,19 @@ def reconcile(app: DataFrame, provider: DataFrame, key: str = "order_id", app_ms
                                                      F.lit(None).cast("long").alias("app_ms"),
                                                      F.col("_p").alias("provider_ms"))))))
     return j.select(key, F.explode(rows).alias("_o")).select(key, "_o.outcome", "_o.app_ms", "_o.provider_ms")
+
+
+def all_pairs(left: DataFrame, right: DataFrame, key: str, spread: str, pairs_per_task: int = 1 << 24) -> DataFrame:
+    """Inner join on ``key`` in which a key with many pairs is worked on by many tasks.
+
+    The pairs of each key are counted first.  Where they exceed ``pairs_per_task``, the right rows are dealt
+    over parts by a hash of ``spread`` and the left rows go to every part.
+    """
+    sizes = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l")).join(right.groupBy(key).agg(F.count(F.lit(1)).alias("_r")), key)
+    parts = F.ceil(F.col("_l") * F.col("_r") / F.lit(pairs_per_task)).cast("int")
+    busy = F.broadcast(sizes.select(key, parts.alias("_parts")).filter("_parts > 1"))  # few: each has that many pairs
+    number = F.coalesce("_parts", F.lit(1))
+    dealt = right.join(busy, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread), number).cast("int")).drop("_parts")
+    copied = left.join(busy, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), number - 1))).drop("_parts")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # given, since small rows with many pairs must not be merged into one task
+    return copied.repartition(tasks, key, "_part").join(dealt.repartition(tasks, key, "_part"), [key, "_part"]).drop("_part")

@@ -101,7 +101,7 @@ def history_join(spark: SparkSession, base: str) -> DataFrame:
     """Every checkout paired with every click of the same user, however far apart in time."""
     left = _checkouts(spark, base)
     right = read_table(spark, base, "hits", "seq", "user_name")
-    return left.join(right, on="user_name", how="inner").select("checkout_id", "seq", "user_name")
+    return joins.all_pairs(left, right, "user_name", "seq").select("checkout_id", "seq", "user_name")
 
 
 # Expected result (DuckDB): all checkout/click pairs of a user.
