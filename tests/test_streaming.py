@@ -108,3 +108,46 @@ def test_replay_reads_in_small_batches(tmp_path):
     batches = list(reader.read(_Range(9, 99_999)))
     assert max(b.num_rows for b in batches) <= BATCH_ROWS
     assert [v for b in batches for v in b.column("seq").to_pylist()] == list(range(10, 100_000))
+
+
+class _Store:
+    """A stand-in for the state of one user, which counts its calls."""
+
+    def __init__(self):
+        self.values, self.calls = {}, 0
+
+    def state(self, name):
+        store = self
+
+        class State:
+            def exists(self): return name in store.values
+            def get(self): store.calls += 1; return store.values[name]
+            def update(self, value): store.calls += 1; store.values[name] = value
+            put = update
+            def updateValue(self, key, value): store.calls += 1; store.values.setdefault(name, {})[key] = value
+            def getValue(self, key): store.calls += 1; return store.values[name][key]
+            def containsKey(self, key): store.calls += 1; return key in store.values.get(name, {})
+            def iterator(self): store.calls += 1; return iter(list(store.values.get(name, {}).items()))
+            def clear(self): store.values.pop(name, None)
+        return State()
+
+    def getValueState(self, name, *schemas): return self.state(name)
+    getListState = getMapState = getValueState
+    def listTimers(self): return []
+    def registerTimer(self, at): pass
+
+
+def test_user_activity_needs_few_state_calls():
+    import pandas as pd
+    from types import SimpleNamespace
+    from tidemark.streaming.keyed import UserActivity
+    store, activity = _Store(), UserActivity()
+    activity.init(store)
+    for batch in range(70):
+        seqs = range(100 * batch, 100 * batch + 100)
+        rows = pd.DataFrame({"seq": seqs, "kind": "click", "url": [f"/{s % 90}" for s in seqs], "ms": seqs})
+        list(activity.handleInputRows(("u",), iter([rows]), None))
+    assert store.calls < 70 * 10
+    (summary,) = activity.handleExpiredTimer(("u",), None, SimpleNamespace(getExpiryTimeInMs=lambda: 5))
+    assert summary.iloc[0][["clicks", "checkouts", "pages", "top_page"]].tolist() == [7000, 0, 90, "/0"]
+    assert summary["recent"][0] == ["/67", "/68", "/69"]
