@@ -1,6 +1,10 @@
 import random
 
+import numpy as np
+
+from tidemark.llm import near_copies
 from tidemark.llm.near_copies import near_copy_groups
+from tidemark.llm.steps import Steps
 
 
 def _by_hand(rows, percent=80, shingle=5):
@@ -52,3 +56,21 @@ def test_large_groups_of_edited_copies_and_texts_around_one_passage(make_docs):
     rows += [(200 + i, " ".join(passage + [f"own{i}x{j}" for j in range(10)])) for i in range(80)]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(make_docs(rows)).collect()}
     assert got == _by_hand(rows)
+
+
+def test_sets_on_their_way_to_comparisons_stay_below_the_size_of_all_sets(spark, monkeypatch):
+    rng = random.Random(5)
+    sets = {i: np.array(sorted(rng.sample(range(60), 40)), np.uint32) for i in range(24)}
+    table = spark.createDataFrame([(i, bytearray(s.tobytes()), len(s)) for i, s in sets.items()], "node long, hashes binary, least long")
+    pairs = [(i, j) for i in range(24) for j in range(i) if rng.random() < 0.3]
+    moved, compare = [], near_copies._overlapping
+
+    def counted(some, *others):
+        moved.append(some.count())
+        return compare(some, *others)
+
+    monkeypatch.setattr(near_copies, "_overlapping", counted)
+    monkeypatch.setattr(near_copies, "TURN_HASHES", 100)
+    found = near_copies._compared(Steps(spark), spark.createDataFrame(pairs, "a long, b long"), table, table, 50)
+    assert {(r.a, r.b) for r in found.collect()} == {(i, j) for i, j in pairs if 2 * len({*sets[i]} & {*sets[j]}) >= len({*sets[i]} | {*sets[j]})}
+    assert sum(moved) == len(pairs) > 2 * len(sets) and max(moved) < len(sets)

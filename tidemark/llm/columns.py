@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,17 +56,25 @@ def _runs(values: Column, length: int, merge: Callable[[Column, Column], Column]
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Within this block, a query's shuffle files go when the query ends, not when Spark happens to collect garbage."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a query's shuffle files go when the query ends, not when Spark happens to collect garbage."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def batches_bounded(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries that run within this block hand Python at most about ``BATCH_BYTES`` at once, however long a row is."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def run_over_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                      schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package importable in the workers."""

@@ -22,19 +22,21 @@ apart by one comparison each in step 3.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import run_over_batches, shuffles_freed
+from tidemark.llm.columns import batches_bounded, run_over_batches, shuffles_freed
 from tidemark.llm.steps import Steps
 from tidemark.llm.words import WHITESPACE, join_hashes, split_words
 from tidemark.session import checkpoint_root
 
 CELLS = 1 << 22  # of the table that tells common hashes from rare ones: 512 KB as a bitmap
 UNION_HASHES = 1 << 18  # of the sets that one token union covers, so that a union stays about a megabyte
+TURN_HASHES = 1 << 24  # of the sets that may always move at once: 64 MB
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
@@ -137,6 +139,21 @@ def _overlapping(pairs: DataFrame, left: DataFrame, right: DataFrame, percent: i
     return run_over_batches(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right", "least"), compare, "a bigint, b bigint")
 
 
+def _compared(steps: Steps, pairs: DataFrame, left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """:func:`_overlapping`, kept, in turns that each move no more than half the size of all sets of ``left``.
+
+    A set travels once for each of its pairs, and pairs grow faster than texts do; turns keep that off the disk.
+    """
+    pairs = steps.keep(pairs)
+    times = pairs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("times"))
+    size, moved = left.select("node", "least").join(times, "node", "left").agg(F.sum("least"), F.sum(F.col("least") * F.col("times"))).first()
+    turns = max(1, -(-(moved or 0) // max(TURN_HASHES, (size or 0) // 2)))
+    turn = F.pmod(F.xxhash64("a", "b"), F.lit(turns))
+    found = [steps.keep(_overlapping(pairs.filter(turn == i) if turns > 1 else pairs, left, right, percent)) for i in range(turns)]
+    steps.drop(pairs)
+    return reduce(DataFrame.union, found)
+
+
 def _neighbours(placed: DataFrame, order: list[str], percent: int) -> DataFrame:
     """``a, b``: sets of different groups that follow each other in the list of some hash."""
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +195,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Da
     Rows that share a ``doc_id`` stay separate rows; rows without one count as id null.
     """
     checkpoint_root(docs.sparkSession)
-    with shuffles_freed(docs.sparkSession):
+    with shuffles_freed(docs.sparkSession), batches_bounded(docs.sparkSession):
         marks, roots = _marks_and_roots(docs.select("doc_id", "text"), percent, shingle)
     rooted = marks.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -220,11 +237,11 @@ def _marks_and_roots(docs: DataFrame, percent: int, shingle: int) -> tuple[DataF
     sets = sets.join(shared.select("node").distinct(), "node", "left_semi").withColumn("least", (F.octet_length("hashes") / 4).cast("long"))
     sets = steps.keep(sets, by="node")
 
-    links = steps.keep(_overlapping(_neighbours(shared.withColumn("group", F.col("node")), ["n", "node"], percent), sets, sets, percent))
+    links = _compared(steps, _neighbours(shared.withColumn("group", F.col("node")), ["n", "node"], percent), sets, sets, percent)
     placed = _placed(shared, components(links))
     mixed = placed.withColumn("turn", F.xxhash64("hash", "node"))
-    links = links.union(steps.keep(_overlapping(_neighbours(mixed, ["turn"], percent), sets, sets, percent)))
-    across = steps.keep(_links_across(steps, shared, sets, components(links), percent))
+    links = links.union(_compared(steps, _neighbours(mixed, ["turn"], percent), sets, sets, percent))
+    across = _links_across(steps, shared, sets, components(links), percent)
     steps.drop(sets, shared)
     return marks, components(links.union(across))
 
@@ -261,15 +278,15 @@ def _links_across(steps: Steps, shared: DataFrame, sets: DataFrame, roots: DataF
     fits = (100 * F.col("n") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n"))
     alone = queries.join(parts.filter("members = 1"), "group").filter(fits).filter("a != member").select("a", F.col("member").alias("b"))
     bounded = queries.join(unions.select("group", "own", F.col("node").alias("b"), "least", "most"), ["group", "own"]).filter(fits).select("a", "b")
-    passed = steps.keep(_overlapping(bounded, sets, unions, percent).join(unions.select(F.col("node").alias("b"), "group", "part", "own"), "b"))
+    passed = steps.keep(_compared(steps, bounded, sets, unions, percent).join(unions.select(F.col("node").alias("b"), "group", "part", "own"), "b"))
     steps.drop(unions)
 
     inside = groups.select("group", "part", F.col("node").alias("b"), F.col("body").alias("body_b"))
     pairs = (passed.select("a", "group", "part", "own").join(inside, ["group", "part"]).filter("not own or a < b")
              .join(groups.select(F.col("node").alias("a"), F.col("body").alias("body_a")), "a"))
     early = F.pmod(F.xxhash64("b"), F.lit(8)) == 0
-    first = steps.keep(_overlapping(pairs.filter(early).select("a", "b").union(alone), sets, sets, percent))
+    first = _compared(steps, pairs.filter(early).select("a", "b").union(alone), sets, sets, percent)
     steps.drop(queries)
     settled = first.join(pairs.filter(early), ["a", "b"]).select("body_a", "body_b").distinct()
     rest = pairs.filter(~early).join(settled, ["body_a", "body_b"], "left_anti").select("a", "b")
-    return first.union(_overlapping(rest, sets, sets, percent))
+    return first.union(_compared(steps, rest, sets, sets, percent))
