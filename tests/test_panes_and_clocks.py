@@ -52,3 +52,15 @@ def test_next_row_that_reaches_a_value(spark, gap):
     assert "NestedLoop" not in found._jdf.queryExecution().toString()
     want = {i: next((seq for seq, at in rows if seq > i and at >= t), None) for i, t in wanted}
     assert {r.id: r.found_seq for r in found.collect()} == {i: seq for i, seq in want.items() if seq is not None}
+
+
+@pytest.mark.parametrize("size", [16, 100_000])
+def test_search_after_a_clock_stepped_back_pairs_no_row_with_lists_of_rows(spark, size):
+    rng = random.Random(5)
+    rows = [(i * 100, i % 300 * 10 + rng.randrange(30)) for i in range(900)]  # the clock steps back twice
+    wanted = [(seq, at + rng.choice([10, 400, 2_900])) for seq, at in rows]
+    found = timers.next_reaching(spark.createDataFrame(wanted, "id long, t long"), spark.createDataFrame(rows, "seq long, at long"),
+                                 "seq", "at", rows_per_range=size)
+    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
+    want = {i: next((seq for seq, at in rows if seq > i and at >= t), None) for i, t in wanted}
+    assert {r.id: r.found_seq for r in found.collect()} == {i: seq for i, seq in want.items() if seq is not None}
