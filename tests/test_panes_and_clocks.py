@@ -64,3 +64,12 @@ def test_search_after_a_clock_stepped_back_pairs_no_row_with_lists_of_rows(spark
     assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
     want = {i: next((seq for seq, at in rows if seq > i and at >= t), None) for i, t in wanted}
     assert {r.id: r.found_seq for r in found.collect()} == {i: seq for i, seq in want.items() if seq is not None}
+
+
+def test_visitors_are_counted_by_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(windows, "_TASK_ROWS", 10, raising=False)
+    rows = _rows()
+    users = windows.window_distinct(spark.createDataFrame(rows, "k string, u string, t long"), ["k"], "u", 10, 2, "t")
+    assert users.rdd.getNumPartitions() >= len(rows) / 10
+    held = _by_window(rows, 10, 2)
+    assert {(k, s): n for k, s, n in users.select("k", F.unix_millis("window_start"), "users").collect()} == {w: len(set(u)) for w, u in held.items()}
