@@ -1,6 +1,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tidemark.llm import near_copies
 from tidemark.llm.near_copies import near_copy_groups
@@ -74,3 +76,16 @@ def test_sets_on_their_way_to_comparisons_stay_below_the_size_of_all_sets(spark,
     found = near_copies._compared(Steps(spark), spark.createDataFrame(pairs, "a long, b long"), table, table, 50)
     assert {(r.a, r.b) for r in found.collect()} == {(i, j) for i, j in pairs if 2 * len({*sets[i]} & {*sets[j]}) >= len({*sets[i]} | {*sets[j]})}
     assert sum(moved) == len(pairs) > 2 * len(sets) and max(moved) < len(sets)
+
+
+def test_hash_counts_leave_a_task_in_small_pieces(make_docs, monkeypatch):
+    sizes = []
+
+    def run_one_task(df, work, schema):
+        sizes.extend(piece.nbytes for piece in work(iter([pa.RecordBatch.from_pydict({"text": ["one two three"]})])))
+        raise InterruptedError
+
+    monkeypatch.setattr(near_copies, "run_over_batches", run_one_task)
+    with pytest.raises(InterruptedError):
+        near_copies._common_cells(make_docs([(1, "one two three")]), 5)
+    assert sum(sizes) >= 4 * near_copies.CELLS and max(sizes) < 1 << 20
