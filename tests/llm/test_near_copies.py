@@ -78,6 +78,26 @@ def test_sets_on_their_way_to_comparisons_stay_below_the_size_of_all_sets(spark,
     assert sum(moved) == len(pairs) > 2 * len(sets) and max(moved) < len(sets)
 
 
+def test_whole_sets_move_only_for_pairs_that_a_part_of_them_leaves_open(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    sets = {i: np.unique(rng.integers(0, 1 << 32, 400, dtype=np.uint32)) for i in range(12)}
+    sets |= {i + 12: np.unique(np.concatenate([s[20 * (i % 3):], rng.integers(0, 1 << 32, 10, dtype=np.uint32)])) for i, s in sets.items()}
+    sets |= {24: np.zeros(0, np.uint32), 25: sets[0][:2], 26: sets[0][:2]}
+    table = spark.createDataFrame([(i, bytearray(s.tobytes()), len(s)) for i, s in sets.items()], "node long, hashes binary, least long")
+    pairs = [(i, j) for i in sets for j in range(i) if i != 24]
+    whole, compare = [], near_copies._overlapping
+
+    def counted(some, left, right, percent, part):
+        whole.extend([some.count()] if part == 1 else [])
+        return compare(some, left, right, percent, part)
+
+    monkeypatch.setattr(near_copies, "_overlapping", counted)
+    found = near_copies._similar(Steps(spark), spark.createDataFrame(pairs, "a long, b long"), table, table, 80)
+    alike = {(i, j) for i, j in pairs if 10 * len({*sets[i]} & {*sets[j]}) >= 8 * len({*sets[i]} | {*sets[j]})}
+    assert {(r.a, r.b) for r in found.collect()} == alike and len(alike) == 13
+    assert len(alike) <= sum(whole) < len(pairs) / 4
+
+
 def test_hash_counts_leave_a_task_in_small_pieces(make_docs, monkeypatch):
     sizes = []
 
